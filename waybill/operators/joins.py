@@ -1,0 +1,20 @@
+"""Join helpers that broadcast only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a key list (paths, event ids, shipment keys) is broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The count is one cheap job over the small side; beyond the bound the
+    join stays a shuffle join, which adaptive execution may still convert.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
