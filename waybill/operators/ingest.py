@@ -9,7 +9,6 @@ numbered after the raw log's highest offset in directory-walk order.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from waybill.functions.timestamps import rfc3339_to_timestamp
 from waybill.operators.joins import broadcast_if_small
 from waybill.operators.sequence import dense_number
 from waybill.operators.validate import validate
+from waybill.session import checkpoint_root
 
 NEW, ALREADY_LOADED, USED_PATH = "new", "already_loaded", "used_path"
 
@@ -117,27 +117,42 @@ def envelope(doc: Column) -> list[Column]:
     ]
 
 
+def classify(landing: DataFrame, raw: DataFrame, feed: Feed) -> DataFrame:
+    """Landing rows with disposition, violations, validity, envelope and canonical payload.
+
+    The parsed document is reduced to the columns later steps need, so the
+    frame can be checkpointed and shared by the raw, quarantine and count
+    outputs without parsing anything again.
+    """
+    checked = validate(load_dispositions(landing, raw, feed), feed)
+    return checked.select(
+        *[c for c in checked.columns if c != "doc"],
+        *envelope(F.col("doc")),
+        F.when(F.col("is_valid"), J.canonical(F.col("doc"))).alias("payload_json"),
+    )
+
+
 def raw_rows(numbered: DataFrame, feed: Feed, as_of: Column) -> DataFrame:
-    """Raw log rows for validated, numbered landing rows (``doc`` must be set)."""
-    doc = F.col("doc")
+    """Raw log rows for classified, numbered landing rows."""
     return numbered.select(
         "offset_id",
-        J.get_string(doc, "event_id").alias("event_id"),
-        rfc3339_to_timestamp(J.get_string(doc, "event_timestamp")).alias("event_tmst"),
-        J.get_string(doc, "event_name").alias("event_name"),
+        "event_id",
+        "event_tmst",
+        "event_name",
         F.lit(feed.name).alias("event_type"),
-        J.canonical(doc).alias("payload"),
+        F.col("payload_json").alias("payload"),
         as_of.alias("meta_insert_tmst"),
         F.col("file_path").alias("meta_source_file_path"),
     )
 
 
-def quarantine_rows(validated: DataFrame, as_of: Column) -> DataFrame:
+def quarantine_rows(classified: DataFrame, as_of: Column) -> DataFrame:
     """Quarantine rows for invalid landing rows: readable envelope, text and all violations."""
-    doc = F.col("doc")
-    return validated.filter(~F.col("is_valid")).select(
+    return classified.filter(~F.col("is_valid")).select(
         "file_path",
-        *envelope(doc),
+        "event_id",
+        "event_name",
+        "event_tmst",
         F.col("content").alias("payload"),
         F.array_join("errors", "; ").alias("error_message"),
         as_of.alias("meta_insert_tmst"),
@@ -149,11 +164,13 @@ def ingest(landing: DataFrame, raw: DataFrame, feed: Feed, as_of: Column | None
 
     Returns ``(raw_rows, quarantine_rows, classified)`` where ``classified``
     has one row per landing file with ``disposition`` and ``is_valid``.
+    Raw rows, quarantine rows and counts are complementary filters of one
+    classified frame, which is checkpointed once (reliable storage, not
+    executor memory), so a lost executor costs a re-read, not a re-parse.
     """
     as_of = as_of if as_of is not None else F.current_timestamp()
-    # Raw rows, quarantine rows and counts are complementary filters of one
-    # classified frame, so it is computed once.
-    classified = validate(load_dispositions(landing, raw, feed), feed).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(landing.sparkSession)
+    classified = classify(landing, raw, feed).checkpoint(eager=True)
     to_load = classified.filter(F.col("is_valid") & (F.col("disposition") != ALREADY_LOADED))
     loaded = raw_rows(assign_offsets(to_load, raw), feed, as_of)
     quarantined = quarantine_rows(classified, as_of)

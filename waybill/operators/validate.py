@@ -36,7 +36,10 @@ SUPPORTED_KEYWORDS = ("$schema", "$id", "title", "description", "type", "propert
 TYPE_NAMES = ("object", "array", "string", "integer", "number", "boolean", "null")
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
-_EMPTY = F.array().cast(T.ArrayType(T.StringType()))
+
+
+def _empty() -> Column:
+    return F.array().cast(T.ArrayType(T.StringType()))
 
 
 class SchemaError(ValueError):
@@ -137,7 +140,7 @@ def contract_checks(feed_schemas: DataFrame) -> DataFrame:
 
 
 def _if(cond: Column, arr: Column) -> Column:
-    return F.when(cond, arr).otherwise(_EMPTY)
+    return F.when(cond, arr).otherwise(_empty())
 
 
 def _one(message: str) -> Column:
@@ -146,10 +149,10 @@ def _one(message: str) -> Column:
 
 def _concat(parts: list[Column]) -> Column:
     if not parts:
-        return _EMPTY
+        return _empty()
     if len(parts) == 1:
-        return F.coalesce(parts[0], _EMPTY)
-    return F.concat(*[F.coalesce(p, _EMPTY) for p in parts])
+        return F.coalesce(parts[0], _empty())
+    return F.concat(*[F.coalesce(p, _empty()) for p in parts])
 
 
 def _type_ok(kind: Column, declared) -> Column:

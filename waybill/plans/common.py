@@ -11,7 +11,8 @@ from waybill.sources.tables import read_table
 from waybill.session import apply_conf
 
 # A fixed load time for full builds, so rebuilt tables compare equal.
-BUILD_TIME = F.lit("1970-01-01 00:00:00").cast("timestamp")
+def build_time():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp")
 
 
 def session_ready(spark: SparkSession) -> SparkSession:
@@ -33,7 +34,7 @@ def ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def cleansed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     """Full build of a feed's cleansed table from its whole raw log."""
-    return cleanse.cleanse(raw(spark, root, feed), feed, BUILD_TIME)
+    return cleanse.cleanse(raw(spark, root, feed), feed, build_time())
 
 
 def arrival_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -43,9 +44,9 @@ def arrival_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     of each feed, that is one header merge per feed and one upsert per child.
     """
     cln_s, cln_p = cleansed(spark, root, STATUS), cleansed(spark, root, PRODUCTS)
-    header = arrival.merge_header(arrival.merge_header(None, cln_s, BUILD_TIME), cln_p, BUILD_TIME)
-    status = arrival.merge_status(None, cln_s, BUILD_TIME)
-    products = arrival.merge_products(None, cln_p, BUILD_TIME)
+    header = arrival.merge_header(arrival.merge_header(None, cln_s, build_time()), cln_p, build_time())
+    status = arrival.merge_status(None, cln_s, build_time())
+    products = arrival.merge_products(None, cln_p, build_time())
     return header, status, products
 
 

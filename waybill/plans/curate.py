@@ -12,7 +12,7 @@ from waybill.functions.keys import uuid5
 from waybill.operators import arrival as A
 from waybill.operators import event_time as ET
 from waybill.operators.cleanse import product_lines, with_products_fields
-from waybill.plans.common import BUILD_TIME, arrival_tables, cleansed, ledger, raw, staging
+from waybill.plans.common import build_time, arrival_tables, cleansed, ledger, raw, staging
 from waybill.plans.jobs import run_curate
 from waybill.plans.store import Ledger, TableStore
 from waybill.session import fresh_workdir
@@ -162,8 +162,8 @@ def curate_run(spark: SparkSession, root: str, batch_size: int | None = None, wi
     if with_history:
         # The targets start empty, so every cleansed row is pending: marks are reset.
         log = Ledger(spark, work, ledger(spark, root).filter(~F.col("job_name").startswith("curate_")))
-    run_curate(STATUS, cln_s, store, log, batch_size=batch_size, as_of=BUILD_TIME)
-    run_curate(PRODUCTS, cln_p, store, log, batch_size=batch_size, as_of=BUILD_TIME)
+    run_curate(STATUS, cln_s, store, log, batch_size=batch_size, as_of=build_time())
+    run_curate(PRODUCTS, cln_p, store, log, batch_size=batch_size, as_of=build_time())
     return store, log
 
 
@@ -186,7 +186,7 @@ def curate_status(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_workdir(spark, "curate-status")
     store = TableStore(spark, work)
     log = Ledger(spark, work, ledger(spark, root).filter(~F.col("job_name").startswith("curate_")))
-    run_curate(STATUS, cleansed(spark, root, STATUS), store, log, as_of=BUILD_TIME)
+    run_curate(STATUS, cleansed(spark, root, STATUS), store, log, as_of=build_time())
     return store.read("shipment").select(*A.HEADER_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waybill.feeds import FEEDS, PRODUCTS, STATUS, Feed
 from waybill.operators import ingest as I
 from waybill.operators.validate import contract_checks, error_kind, validate
-from waybill.plans.common import BUILD_TIME, landing, raw, session_ready
+from waybill.plans.common import build_time, landing, raw, session_ready
 from waybill.sources.tables import read_table
 
 
@@ -56,7 +56,9 @@ def route_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    return I.quarantine_rows(_validated(spark, root, feed), BUILD_TIME).drop("meta_insert_tmst")
+    checked = _validated(spark, root, feed)
+    readable = checked.select(*[c for c in checked.columns if c != "doc"], *I.envelope(F.col("doc")))
+    return I.quarantine_rows(readable, build_time()).drop("meta_insert_tmst")
 
 
 def quarantine_status(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +94,7 @@ def new_landing_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_feed(spark: SparkSession, root: str, feed: Feed) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return I.ingest(landing(spark, root, feed), raw(spark, root, feed), feed, BUILD_TIME)
+    return I.ingest(landing(spark, root, feed), raw(spark, root, feed), feed, build_time())
 
 
 def arrival_offsets(spark: SparkSession, root: str) -> DataFrame:
@@ -139,6 +141,6 @@ def reload_replaced_files(spark: SparkSession, root: str) -> DataFrame:
     original = raw(spark, root, feed)
     replaced = _replaced(spark, root, feed)
     kept = I.retract(original, replaced.select("file_path"))
-    checked = validate(replaced.drop("disposition"), feed)
-    reloaded = I.raw_rows(I.assign_offsets(checked.filter("is_valid"), original), feed, BUILD_TIME)
+    checked = I.classify(replaced.drop("disposition"), original.limit(0), feed).drop("disposition")
+    reloaded = I.raw_rows(I.assign_offsets(checked.filter("is_valid"), original), feed, build_time())
     return kept.select(*RAW_OUT).unionByName(reloaded.select(*RAW_OUT))

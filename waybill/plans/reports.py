@@ -151,3 +151,41 @@ def business_id_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = ["A"]
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+TOP_SHIPMENTS_BY_EVENTS_SQL = """
+WITH rows AS (
+  SELECT 'status' AS feed, json_extract_string(payload, '$.event_data.shipment_business_id') AS bid FROM status_raw
+  UNION ALL
+  SELECT 'products', json_extract_string(payload, '$.event_data.shipment_business_id') FROM products_raw
+),
+counts AS (
+  SELECT bid AS shipment_business_id,
+         COUNT(*) FILTER (WHERE feed = 'status') AS status_rows,
+         COUNT(*) FILTER (WHERE feed = 'products') AS products_rows,
+         COUNT(*) AS total_rows
+  FROM rows GROUP BY bid
+)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_rows DESC, shipment_business_id) AS INTEGER) AS rank, *
+FROM counts ORDER BY total_rows DESC, shipment_business_id LIMIT 20
+"""
+
+LATE_EVENTS_SQL = """
+WITH rows AS (
+  SELECT 'shipment_status' AS feed, offset_id, event_id, event_tmst,
+         json_extract_string(payload, '$.event_data.shipment_business_id') AS shipment_business_id FROM status_raw
+  UNION ALL
+  SELECT 'shipment_products', offset_id, event_id, event_tmst,
+         json_extract_string(payload, '$.event_data.shipment_business_id') FROM products_raw
+),
+ranked AS (
+  SELECT *, MAX(event_tmst) OVER (PARTITION BY feed, shipment_business_id ORDER BY offset_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+  FROM rows
+)
+SELECT feed, offset_id, event_id, shipment_business_id, event_tmst, newest_before,
+       CAST((epoch_us(newest_before) - epoch_us(event_tmst)) / 1e6 AS DOUBLE) AS lag_seconds
+FROM ranked WHERE event_tmst < newest_before
+"""

@@ -8,9 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC instants, adaptive execution (runtime
-# broadcast conversion, partition coalescing, skew-join splitting) and
-# footer-only MIN/MAX/COUNT for the offset marks.
+# broadcast conversion, partition coalescing, skew-join splitting),
+# footer-only MIN/MAX/COUNT for the offset marks, and no constraint
+# propagation: the compiled schema checks are wide projections of aliased
+# expressions, for which inferring constraints grows exponentially.
 RECOMMENDED_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
