@@ -12,7 +12,11 @@ from pyspark.sql import SparkSession
 # footer-only MIN/MAX/COUNT for the offset marks, and no constraint
 # propagation: the compiled schema checks are wide projections of aliased
 # expressions, for which inferring constraints grows exponentially.
+# Shuffle partitions are coalesced only down to 64 KB: per-row work here is
+# JSON parsing and hashing, so a few megabytes of events are many seconds of
+# CPU and should not collapse into one task.
 RECOMMENDED_CONF = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
