@@ -103,9 +103,8 @@ def raw_high_water(raw: DataFrame) -> DataFrame:
 def assign_offsets(valid_new: DataFrame, raw: DataFrame) -> DataFrame:
     """Number valid new files after the raw log's highest offset, in walk order."""
     numbered = dense_number(valid_new, [walk_key(F.col("file_path")), F.col("file_path")], out="_seq")
-    return numbered.crossJoin(F.broadcast(raw_high_water(raw))).withColumn(
-        "offset_id", (F.col("_start") + F.col("_seq")).cast("bigint")
-    ).drop("_start", "_seq")
+    start = raw_high_water(raw).scalar()
+    return numbered.withColumn("offset_id", (start + F.col("_seq")).cast("bigint")).drop("_seq")
 
 
 def envelope(doc: Column) -> list[Column]:
