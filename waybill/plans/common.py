@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from waybill.feeds import PRODUCTS, STATUS, Feed
 from waybill.operators import arrival, cleanse, event_time
 from waybill.sources.tables import read_table
-from waybill.session import apply_conf
+from waybill.plans.store import TableStore
+from waybill.session import apply_conf, fresh_workdir
 
 # A fixed load time for full builds, so rebuilt tables compare equal.
 def build_time():
@@ -33,8 +34,15 @@ def ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleansed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    """Full build of a feed's cleansed table from its whole raw log."""
-    return cleanse.cleanse(raw(spark, root, feed), feed, build_time())
+    """Full build of a feed's cleansed table from its whole raw log, written once.
+
+    Curated models read the cleansed table in several branches (latest
+    event, product lines, lineage).  As in the cleanse and curate jobs, the
+    table is written below the checkpoint folder and read back, so the
+    payload rebuild runs once instead of once per branch, and lineage is cut.
+    """
+    built = cleanse.cleanse(raw(spark, root, feed), feed, build_time())
+    return TableStore(spark, fresh_workdir(spark, f"cln-{feed.short}")).write(f"cln_{feed.short}", built)
 
 
 def arrival_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
