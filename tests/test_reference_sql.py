@@ -58,3 +58,18 @@ def test_matches_reference_sql(spark, sf01, duck, name):
     names = [d[0] for d in result.description]
     duck_rows = sorted((tuple(_norm(dict(zip(names, r))[c]) for c in cols) for r in result.fetchall()), key=repr)
     assert spark_rows == duck_rows
+
+
+def test_ingest_latency(spark, sf01, duck):
+    """Exact columns equal the reference SQL; approximate percentiles lie within each group's range."""
+    got = reports.ingest_latency(spark, sf01)
+    exact = ["feed", "load_date", "rows", "min_lag_seconds", "max_lag_seconds", "avg_lag_seconds", "loaded_before_event"]
+    rows = got.collect()
+    spark_rows = sorted((tuple(_norm(r[c]) for c in exact) for r in rows), key=repr)
+    result = duck.execute(reports.INGEST_LATENCY_EXACT_SQL)
+    names = [d[0] for d in result.description]
+    duck_rows = sorted((tuple(_norm(dict(zip(names, r))[c]) for c in exact) for r in result.fetchall()), key=repr)
+    assert spark_rows == duck_rows
+    assert sum(r["rows"] for r in rows) == duck.execute("SELECT (SELECT COUNT(*) FROM status_raw) + (SELECT COUNT(*) FROM products_raw)").fetchone()[0]
+    for r in rows:
+        assert r["min_lag_seconds"] <= r["p50_lag_seconds"] <= r["p95_lag_seconds"] <= r["max_lag_seconds"]

@@ -89,6 +89,40 @@ def late_events(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def ingest_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and UTC load day: how long events took from their event time to the raw log.
+
+    Lag is ``meta_insert_tmst - event_tmst`` in seconds.  Rows, minimum,
+    maximum, mean and the count of rows loaded before their own event time
+    (a sender clock ahead of ours) are exact; the median and 95th percentile
+    are approximate, from a bounded sketch that aggregates partially on the
+    map side, so a day holding most of the rows never gathers them in one task.
+    """
+    frames = []
+    for feed in FEEDS:
+        lag = (F.unix_micros("meta_insert_tmst") - F.unix_micros("event_tmst")) / F.lit(1e6)
+        frames.append(
+            raw(spark, root, feed).select(
+                F.lit(feed.name).alias("feed"),
+                F.to_date("meta_insert_tmst").alias("load_date"),
+                lag.cast("double").alias("lag"),
+            )
+        )
+    rows = reduce(lambda a, b: a.unionByName(b), frames)
+    q = F.percentile_approx("lag", [0.5, 0.95], 10000)
+    return rows.groupBy("feed", "load_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("lag").alias("min_lag_seconds"),
+        F.max("lag").alias("max_lag_seconds"),
+        F.avg("lag").alias("avg_lag_seconds"),
+        F.count_if(F.col("lag") < 0).alias("loaded_before_event"),
+        q.alias("_q"),
+    ).select(
+        "feed", "load_date", "rows", "min_lag_seconds", "max_lag_seconds", "avg_lag_seconds", "loaded_before_event",
+        F.col("_q")[0].alias("p50_lag_seconds"), F.col("_q")[1].alias("p95_lag_seconds"),
+    )
+
+
 def lineage_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per curated arrival table: rows, longest lineage list and approximate length quantiles."""
     header, status, product = arrival_tables(spark, root)
@@ -189,3 +223,17 @@ SELECT feed, offset_id, event_id, shipment_business_id, event_tmst, newest_befor
        CAST((epoch_us(newest_before) - epoch_us(event_tmst)) / 1e6 AS DOUBLE) AS lag_seconds
 FROM ranked WHERE event_tmst < newest_before
 """
+
+# Exact columns of ingest_latency (its percentiles are approximate and checked separately).
+INGEST_LATENCY_EXACT_SQL = """
+WITH rows AS (
+  SELECT 'shipment_status' AS feed, CAST(meta_insert_tmst AS DATE) AS load_date,
+         CAST((epoch_us(meta_insert_tmst) - epoch_us(event_tmst)) / 1e6 AS DOUBLE) AS lag FROM status_raw
+  UNION ALL
+  SELECT 'shipment_products', CAST(meta_insert_tmst AS DATE),
+         CAST((epoch_us(meta_insert_tmst) - epoch_us(event_tmst)) / 1e6 AS DOUBLE) FROM products_raw
+)
+SELECT feed, load_date, COUNT(*) AS rows, MIN(lag) AS min_lag_seconds, MAX(lag) AS max_lag_seconds,
+       AVG(lag) AS avg_lag_seconds, COUNT(*) FILTER (WHERE lag < 0) AS loaded_before_event
+FROM rows GROUP BY feed, load_date
+"""
