@@ -80,12 +80,9 @@ def test_ingest_skips_loaded_files_and_numbers_after_raw(spark):
 
 
 def test_dense_number_is_gap_free_across_partitions(spark):
-    df = spark.range(0, 5000).select((F.col("id") * 7 % 5000).alias("k"), (F.col("id") % 3).alias("g")).repartition(13)
-    numbered = dense_number(df, [F.col("k")], group_by=["g"], num_partitions=6)
-    rows = numbered.collect()
-    for g in range(3):
-        ks = sorted((r.k, r.seq) for r in rows if r.g == g)
-        assert [s for _, s in ks] == list(range(1, len(ks) + 1))
+    df = spark.range(0, 5000).select((F.col("id") * 7 % 5000).alias("k")).repartition(13)
+    rows = dense_number(df, [F.col("k")], num_partitions=6).collect()
+    assert sorted((r.k, r.seq) for r in rows) == [(k, k + 1) for k in range(5000)]
 
 
 def test_max_before_matches_a_row_by_row_model(spark):
@@ -98,6 +95,20 @@ def test_max_before_matches_a_row_by_row_model(spark):
         best[g] = max(best.get(g, v), v)
 
 
+def test_max_before_with_many_groups_and_a_hot_group(spark):
+    # One group holds most rows and spans many partitions; hundreds of small
+    # groups each fit in one partition, and a few straddle a boundary.
+    data = [("hot", i, (i * 31) % 97) for i in range(1, 1500)]
+    data += [(f"g{j:03d}", i, (i * j) % 13) for j in range(300) for i in range(1, 1 + j % 6)]
+    df = spark.createDataFrame(data, "g string, o long, v long")
+    got = {(r.g, r.o): r.max_before for r in max_before(df, ["g"], "o", "v", num_partitions=11).collect()}
+    assert len(got) == len(data)
+    best = {}
+    for g, o, v in sorted(data):
+        assert got[(g, o)] == best.get(g)
+        best[g] = max(best.get(g, v), v)
+
+
 def test_resume_offsets_ignore_failures(spark):
     rows = [
         (1, 1, 1, "A", "success", T, T, 0, 0, 2, 1, 1, None, None, T),

@@ -7,8 +7,8 @@ partition, the frame is checkpointed (range bounds are sampled, so the
 partitioning must be frozen before rows are counted), every partition is
 counted, and a broadcast table of per-partition prefix counts turns each
 row's position inside its partition into its global number.  The prefix table
-has one row per partition and group, so its size is bounded by the
-partition count, not by the data.
+has one row per partition, so its size is bounded by the partition count,
+not by the data.
 """
 
 from __future__ import annotations
@@ -22,20 +22,19 @@ from waybill.session import checkpoint_root
 def dense_number(
     df: DataFrame,
     order_by: list[Column],
-    group_by: list[str] | None = None,
     out: str = "seq",
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out`` = 1, 2, ... per ``group_by`` group in ``order_by`` order.
+    """Add ``out`` = 1, 2, ... over all rows in ``order_by`` order.
 
-    ``order_by`` must be a total order within each group (ties are broken
-    arbitrarily but consistently, as the frame is checkpointed).
+    ``order_by`` must be a total order (ties are broken arbitrarily but
+    consistently, as the frame is checkpointed).  The broadcast prefix table
+    has exactly one row per partition.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    groups = list(group_by or [])
     n = num_partitions or max(spark.sparkContext.defaultParallelism, 1)
-    order = F.struct(*[F.col(g) for g in groups], *order_by)
+    order = F.struct(*order_by)
     ranged = (
         df.withColumn("_order", order)
         .repartitionByRange(n, "_order")
@@ -44,10 +43,10 @@ def dense_number(
         .withColumn("_mid", F.monotonically_increasing_id())
         .drop("_order")
     ).checkpoint(eager=True)
-    counts = ranged.groupBy(*groups, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = counts.select(*groups, "_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    numbered = ranged.join(F.broadcast(prefix), [*groups, "_pid"])
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = counts.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    numbered = ranged.join(F.broadcast(prefix), "_pid")
     return numbered.withColumn(out, F.col("_base") + (F.col("_mid") - F.col("_first")) + 1).drop(
         "_pid", "_mid", "_first", "_base"
     )
@@ -67,8 +66,9 @@ def max_before(
     group).  Rows are range-partitioned on (group, order), so even a group
     holding a large share of all rows is spread over many tasks.  Within
     each (group, partition) slice a window gives the running maximum; a
-    broadcast table of per-slice maxima (one row per slice) supplies the
-    maximum of all preceding slices of the group.
+    broadcast table of the maxima of preceding slices, kept only for groups
+    that span partitions (fewer than 2n rows however many groups there
+    are), supplies the rest.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -78,8 +78,14 @@ def max_before(
         .withColumn("_pid", F.spark_partition_id())
     ).checkpoint(eager=True)
     slice_max = ranged.groupBy(*group_by, "_pid").agg(F.max(value_col).alias("_slice_max"))
+    # Only a group that straddles a partition boundary has earlier slices.
+    # Ranges do not overlap, so at most n - 1 groups do, and the prefix
+    # table has fewer than 2n rows however many groups there are.
+    spanning = slice_max.groupBy(*group_by).agg(F.count(F.lit(1)).alias("_slices")).filter(F.col("_slices") > 1).drop("_slices")
     earlier_slices = Window.partitionBy(*group_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = slice_max.select(*group_by, "_pid", F.max("_slice_max").over(earlier_slices).alias("_prev_slices"))
+    prefix = slice_max.join(F.broadcast(spanning), group_by, "left_semi").select(
+        *group_by, "_pid", F.max("_slice_max").over(earlier_slices).alias("_prev_slices")
+    )
     within = Window.partitionBy(*group_by, "_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_prev_local", F.max(value_col).over(within))
     joined = local.join(F.broadcast(prefix), [*group_by, "_pid"], "left")
