@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a key list (paths, event ids, shipment keys) is broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest key list (paths, event ids, shipment keys) that is broadcast: both
+# its row count and its text size must stay within these bounds.
+BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``small`` with a broadcast hint when it has at most ``max_rows`` rows.
+def broadcast_if_small(
+    small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """``small`` with a broadcast hint when it has at most ``max_rows`` rows and ``max_bytes`` of values.
 
-    The count is one cheap job over the small side; beyond the bound the
-    join stays a shuffle join, which adaptive execution may still convert.
+    The size is measured by one job over at most ``max_rows + 1`` rows of the
+    small side (the bytes of every value written as text).  Beyond either
+    bound the join stays a shuffle join, which adaptive execution may still
+    convert from runtime statistics.
     """
-    if small.limit(max_rows + 1).count() <= max_rows:
+    probe = small.limit(max_rows + 1)
+    widths = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in small.columns]
+    width = reduce(lambda a, b: a + b, widths, F.lit(0))
+    stats = probe.agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("bytes")).first()
+    if stats["n"] <= max_rows and (stats["bytes"] or 0) <= max_bytes:
         return F.broadcast(small)
     return small
