@@ -17,6 +17,7 @@ so no batch has to search for its successor, and only the boundary list
 from __future__ import annotations
 
 import traceback
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -30,6 +31,10 @@ from waybill.operators.sequence import dense_number
 from waybill.plans.store import Ledger, TableStore
 
 
+# Batch boundaries up to which the whole list is fetched to the driver at once.
+MAX_COLLECTED_BATCHES = 100_000
+
+
 @dataclass(frozen=True)
 class Batch:
     batch_id: int
@@ -38,30 +43,34 @@ class Batch:
     rows: int
 
 
-def plan_batches(pending: DataFrame, offset_col: str, mark: int, batch_size: int | None) -> tuple[DataFrame, list[Batch]]:
-    """Assign ``_batch`` to pending rows and return the batch boundaries.
+def plan_batches(pending: DataFrame, offset_col: str, mark: int, batch_size: int | None) -> tuple[DataFrame, Iterator[Batch]]:
+    """Assign ``_batch`` to pending rows and return the batch boundaries in order.
 
-    ``batch_size=None`` puts every pending row in one batch.
+    ``batch_size=None`` puts every pending row in one batch.  Boundaries are
+    streamed to the driver one partition at a time, so a small batch size
+    over a long backlog does not gather every boundary at once.
     """
     if batch_size is None:
         stats = pending.agg(F.max(offset_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-        if not stats["n"]:
-            return pending.withColumn("_batch", F.lit(1)), []
-        return pending.withColumn("_batch", F.lit(1)), [Batch(1, mark, int(stats["hi"]), int(stats["n"]))]
+        one = [Batch(1, mark, int(stats["hi"]), int(stats["n"]))] if stats["n"] else []
+        return pending.withColumn("_batch", F.lit(1)), iter(one)
     numbered = dense_number(pending, [F.col(offset_col)], out="_seq").withColumn(
         "_batch", ((F.col("_seq") - 1) / F.lit(batch_size)).cast("bigint") + 1
     ).drop("_seq")
-    bounds = (
-        numbered.groupBy("_batch")
-        .agg(F.max(offset_col).alias("hi"), F.count(F.lit(1)).alias("n"))
-        .orderBy("_batch")
-        .collect()
-    )
-    batches, lo = [], mark
-    for row in bounds:
-        batches.append(Batch(int(row["_batch"]), lo, int(row["hi"]), int(row["n"])))
-        lo = int(row["hi"])
-    return numbered, batches
+    bounds = numbered.groupBy("_batch").agg(F.max(offset_col).alias("hi"), F.count(F.lit(1)).alias("n")).orderBy("_batch")
+    # Numbering is gap-free, so the batch count is known from the row count:
+    # up to MAX_COLLECTED_BATCHES boundaries are fetched in one job, more are
+    # streamed one partition at a time.
+    batches = -(-pending.count() // batch_size)
+    rows = bounds.collect() if batches <= MAX_COLLECTED_BATCHES else bounds.toLocalIterator()
+
+    def walk() -> Iterator[Batch]:
+        lo = mark
+        for row in rows:
+            yield Batch(int(row["_batch"]), lo, int(row["hi"]), int(row["n"]))
+            lo = int(row["hi"])
+
+    return numbered, walk()
 
 
 def _now() -> datetime:
@@ -96,8 +105,8 @@ def run_cleanse(
     table: str | None = None,
     as_of: Column | None = None,
     on_batch=None,
-) -> list[Batch]:
-    """One cleanse run: raw rows above the job's mark merged into the cleansed table.
+) -> int:
+    """One cleanse run: raw rows above the job's mark merged into the cleansed table; returns the batch count.
 
     ``on_batch(job, batch)``, if given, is called before each batch is
     processed (for metrics or interruption); an exception it raises is
@@ -109,7 +118,7 @@ def run_cleanse(
     mark = ledger.resume_offset(job)
     pending = raw.filter(F.col("offset_id") > F.lit(mark))
     sliced, batches = plan_batches(pending, "offset_id", mark, batch_size)
-    last = mark
+    last, done = mark, 0
     for batch in batches:
         started = _now()
         try:
@@ -124,11 +133,11 @@ def run_cleanse(
             ledger.append([_ledger_row(run_id, batch, job, "failed", mark, started, error=str(exc)[:2000], to=batch.to_inclusive)])
             raise
         ledger.append([_ledger_row(run_id, batch, job, "success", mark, started, rows_written=touched, to=batch.to_inclusive)])
-        last = batch.to_inclusive
+        last, done = batch.to_inclusive, done + 1
         del written
-    final = Batch(len(batches) + 1, last, last, 0)
+    final = Batch(done + 1, last, last, 0)
     ledger.append([_ledger_row(run_id, final, job, "success", mark, _now(), rows_written=0, to=last)])
-    return batches
+    return done
 
 
 def curate_batch(feed: Feed, store: TableStore, rows: DataFrame, stamp: Column) -> int:
@@ -159,14 +168,14 @@ def run_curate(
     env: str = "dev",
     as_of: Column | None = None,
     on_batch=None,
-) -> list[Batch]:
-    """One arrival-policy curate run over cleansed rows above the job's mark (see ``run_cleanse``)."""
+) -> int:
+    """One arrival-policy curate run over cleansed rows above the job's mark (see ``run_cleanse``); returns the batch count."""
     job = feed.job_name("curate", env)
     run_id = ledger.next_run_id()
     mark = ledger.resume_offset(job)
     pending = cln.filter(F.col("raw_offset_id") > F.lit(mark))
     sliced, batches = plan_batches(pending, "raw_offset_id", mark, batch_size)
-    last = mark
+    last, done = mark, 0
     for batch in batches:
         started = _now()
         try:
@@ -179,11 +188,11 @@ def run_curate(
             ledger.append([_ledger_row(run_id, batch, job, "failed", mark, started, error=str(exc)[:2000], to=batch.to_inclusive)])
             raise
         ledger.append([_ledger_row(run_id, batch, job, "success", mark, started, rows_written=written, to=batch.to_inclusive)])
-        last = batch.to_inclusive
-    final = Batch(len(batches) + 1, last, last, 0)
+        last, done = batch.to_inclusive, done + 1
+    final = Batch(done + 1, last, last, 0)
     row = _ledger_row(run_id, final, job, "success", mark, _now(), rows_written=0, to=None)
     ledger.append([row])
-    return batches
+    return done
 
 
 __all__ = ["PRODUCTS", "STATUS", "run_cleanse", "run_curate", "plan_batches"]
