@@ -36,6 +36,11 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75  # per cent
 LAYERS, CROSSED = 56, 4
 REGION_ROWS = 2000
+#: Two sets agree in each of their 224 cells with a chance equal to their
+#: similarity.  Pairs that agree in fewer than this are below the limit, but
+#: for a chance of one in ten million.
+LEAST_CELLS = 133
+_MEMBER = ["region", "layer", "id", "component", "far", "cells"]
 _FACTORS = (mix(np.arange(1, LAYERS * CROSSED + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (mix(np.arange(1, LAYERS * CROSSED + 1, dtype=np.uint64) << np.uint64(20)) >> np.uint64(32)).astype(np.uint32)
 
@@ -73,36 +78,59 @@ def _measure(batches):
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(common, pa.int64()), pa.array(union, pa.int64())], ["a", "b", "common", "total"])
 
 
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    return stored(docs.join(wanted.distinct(), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")), "join-texts")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` with their exact distance ``far`` and whether they are ``linked``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")), "join-texts")
+    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     rows = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
     out = rows.mapInArrow(_measure, "a long, b long, common long, total long")
     return stored(out.select("a", "b", (1 - F.col("common") / F.col("total")).alias("far"), (100 * F.col("common") >= SIMILARITY * F.col("total")).alias("linked")), "join-links")
 
 
-def _window_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a region that may link: in different groups so far, near enough in distance to the centre, and alike in their cells."""
-    rows = rows.sort_values("far", ignore_index=True)
-    far, ids, group = (rows[c].to_numpy() for c in ("far", "id", "component"))
-    cells = np.frombuffer(b"".join(rows["cells"]), "<u2").reshape(len(rows), -1)
+def _window_pairs(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the pairs of a region that may link: in different groups so far, near enough in distance to the centre, and alike in their cells.
+
+    ``rows`` are in order of distance.  A pair that shares several regions is
+    returned for the one of its first layer only.
+    """
+    far, group = rows["far"].to_numpy(), rows["component"].to_numpy()
+    cells, layer = np.frombuffer(b"".join(rows["cells"]), "<u2").reshape(len(rows), -1), rows["layer"].iloc[0]
     last = np.searchsorted(far, far + (1 - SIMILARITY / 100) + 1e-9, side="right")
-    a, b = [], []
+    found = []
     for i in range(len(rows) - 1):
         near = slice(i + 1, last[i])
-        # At the limit three quarters of the 224 cells agree on average; below half, the odds of a link are under 1e-14.
-        hit = np.flatnonzero((group[near] != group[i]) & ((cells[near] == cells[i]).sum(axis=1) >= cells.shape[1] // 2)) + i + 1
-        a.append(np.full(len(hit), ids[i]))
-        b.append(ids[hit])
-    a, b = (np.concatenate([np.empty(0, np.int64), *x]) for x in (a, b))
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        same = cells[near] == cells[i]
+        hit = np.flatnonzero((group[near] != group[i]) & (same.sum(axis=1) >= LEAST_CELLS))
+        hit = hit[same[hit].reshape(len(hit), LAYERS, CROSSED).all(axis=2).argmax(axis=1) == layer] + i + 1
+        found.append(np.c_[np.full(len(hit), i), hit])
+    return tuple(np.concatenate(found or [np.empty((0, 2), np.int64)]).T)
+
+
+def _with_partners(rows: pd.DataFrame) -> pd.DataFrame:
+    """The members of a region that may link with another one."""
+    rows = rows.sort_values("far", ignore_index=True)
+    return rows.loc[np.unique(np.concatenate(_window_pairs(rows))), _MEMBER]
+
+
+def _window_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """The links of a region, measured on the whole sets."""
+    rows = rows.sort_values("far", ignore_index=True)
+    sets = [*shingle_sets([t.encode() for t in rows["text"]], SHINGLE_WORDS)]
+    found = []
+    for i, j in zip(*_window_pairs(rows)):
+        common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        if 100 * common >= SIMILARITY * (len(sets[i]) + len(sets[j]) - common):
+            found.append((rows["id"][i], rows["id"][j]))
+    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
 
 def _subregions(rows: DataFrame, name: str, seed) -> DataFrame:
     """Replicate rows to one region a layer, below the region ``seed`` that they share already."""
     layers = F.expr(f"transform(sequence(0, {LAYERS - 1}), i -> xxhash64({seed}, i, substring(cells, i * {2 * CROSSED} + 1, {2 * CROSSED})))")
-    return rows.withColumn(name, F.explode(layers))
+    return rows.select("*", F.posexplode(layers).alias("next_layer", name))
 
 
 def groups(docs: DataFrame) -> DataFrame:
@@ -119,10 +147,10 @@ def groups(docs: DataFrame) -> DataFrame:
     sets = described.filter("n_shingles > 0 and doc_id is not null").groupBy("print").agg(F.min(F.struct("doc_id", "cells")).alias("s"))
     sets = stored(sets.select("print", F.col("s.doc_id").alias("id"), "s.cells"), "join-distinct")
 
-    members = _subregions(sets.select("id", "cells"), "region", "0L").select("region", "id")
+    members = _subregions(sets.select("id", "cells"), "region", "0L").select("region", "id", F.col("next_layer").alias("layer"))
     centres = members.groupBy("region").agg(F.min("id").alias("centre"), F.count("*").alias("n")).filter("n > 1").drop("n")
     members = stored(members.join(centres, "region"), "join-regions")
-    from_centre = _verified(members.filter("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), docs)
+    from_centre = _verified(stored(members.filter("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), "join-centres"), docs)
     links = from_centre.filter("linked").select("a", "b")
     found = components(links).withColumnRenamed("node", "id")
 
@@ -134,19 +162,21 @@ def groups(docs: DataFrame) -> DataFrame:
     inside = stored(inside.join(open_, "region"), "join-open")
     nearest = inside.filter("component <> home").groupBy("region").agg(F.min("far").alias("nearest"))
     left = inside.join(nearest, "region").filter(f"component <> home or far >= nearest - {1 - SIMILARITY / 100} - 1e-9")
-    left = left.select("region", "id", "component", "far").join(sets.select("id", "cells"), "id")
-    pairs = None
-    for level in range(LAYERS):
+    left = left.select("region", "layer", "id", "component", "far").join(sets.select("id", "cells"), "id")
+    open_members = None
+    for _ in range(LAYERS):
         left = stored(left, "join-windows")
         sizes = left.groupBy("region").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("region", "n")
         sized = left.join(sizes, "region")
-        part = sized.filter(F.col("n") <= REGION_ROWS).groupBy("region").applyInPandas(_window_pairs, "a long, b long")
-        pairs = part if pairs is None else pairs.union(part)
+        part = sized.filter(F.col("n") <= REGION_ROWS).groupBy("region").applyInPandas(_with_partners, "region long, layer int, id long, component long, far double, cells binary")
+        open_members = part if open_members is None else open_members.union(part)
         large = sized.filter(F.col("n") > REGION_ROWS).drop("n")
         if large.isEmpty():
             break
-        left = _subregions(large, "next", "region").drop("region").withColumnRenamed("next", "region")
-    more = _verified(pairs.distinct().join(from_centre, ["a", "b"], "left_anti"), docs).filter("linked").select("a", "b")
+        left = _subregions(large, "next", "region").drop("region", "next_layer").withColumnRenamed("next", "region")
+    open_members = stored(open_members, "join-partners")
+    texts = _texts(docs, open_members.select(F.col("id").alias("doc_id"))).withColumnRenamed("doc_id", "id")
+    more = stored(open_members.join(texts, "id").groupBy("region").applyInPandas(_window_links, "a long, b long"), "join-links")
     found = components(links.union(more)).withColumnRenamed("node", "id")
 
     named = sets.select("print", "id").join(found, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
