@@ -186,11 +186,14 @@ def groups(docs: DataFrame) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with one document left of each group of near copies: the one with the smallest ``doc_id``."""
-    kept = groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    columns = docs.columns
-    unnamed = docs.filter("doc_id is null")
-    return docs.join(kept, "doc_id", "left_semi").select(*columns).unionByName(unnamed)
+    """The rows of ``docs`` with one document left of each group of near copies: the one with the smallest ``doc_id``.
+
+    Rows without ``doc_id`` stay.  Copies are mostly fewer than the documents
+    that stay, so their list is stored and joined: while it is small, Spark
+    broadcasts it and no text is shuffled.
+    """
+    copies = stored(groups(docs).filter("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
