@@ -15,10 +15,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     The folder is new for every call and is deleted when the session's JVM ends.
     """
     spark = df.sparkSession
-    path = fresh_workdir(spark, name)
+    path = f"{fresh_workdir(spark, name)}/rows"
     df.write.parquet(path)
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
     return spark.read.schema(df.schema).parquet(path)
 
 
