@@ -1,7 +1,8 @@
-"""A small two-wave delivery scenario of four shipments, built in memory.
+"""Two waves of deliveries for three shipments of a hardware shop, made up for the tests.
 
-The documents are made up for the tests.  Paths are short labels (s1, p1,
-...) so lineage lists are easy to read; offsets are the label numbers.
+Between them they hold a redelivery, a corrected redelivery, a late event, a
+product that is dropped and comes back, an emptied shipment and one whose
+products event is older than its status.
 """
 
 import json
@@ -10,72 +11,42 @@ from datetime import datetime, timezone
 from waybill.sources.tables import RAW
 
 
-def _status(event_id, bid, ts, status, status_ts, tech="s1", kind="ecommerce"):
-    return {
-        "event_name": "shipmentStartEvent" if status == "start" else "shipmentCompleteEvent",
-        "event_timestamp": ts,
-        "event_id": event_id,
-        "event_data": {
-            "shipment_id": tech,
-            "shipment_business_id": bid,
-            "shipment_type": kind,
-            "status": status,
-            "status_timestamp": status_ts,
-        },
-    }
+def _event(event_id, at, shipment, **data):
+    technical, kind = {"desk": ("T-1", "wholesale"), "lamp": ("T-2", "ecommerce"), "sofa": ("T-3", "return")}[shipment]
+    shared = {"shipment_id": technical, "shipment_business_id": shipment, "shipment_type": kind}
+    return {"event_name": data.get("status", "contents"), "event_timestamp": at, "event_id": event_id, "event_data": shared | data}
 
 
-def _products(event_id, bid, ts, lines, tech="s1", kind="ecommerce"):
-    return {
-        "event_name": "shipmentProductsAllocated",
-        "event_timestamp": ts,
-        "event_id": event_id,
-        "event_data": {
-            "shipment_id": tech,
-            "shipment_business_id": bid,
-            "shipment_type": kind,
-            "products": [{"product_id": p, "product_quantity": q} for p, q in lines],
-        },
-    }
+def status(event_id, at, shipment, value):
+    return _event(event_id, at, shipment, status=value, status_timestamp=at)
+
+
+def products(event_id, at, shipment, **lines):
+    return _event(event_id, at, shipment, products=[{"product_id": p, "product_quantity": q} for p, q in lines.items()])
 
 
-D = "2026-04-04T"
 STATUS_ROWS = [
-    (1, "s1", _status("e1", "sh_1", D + "12:00:00Z", "start", D + "12:00:00Z")),
-    (2, "s2", _status("e2", "sh_2", D + "18:30:00Z", "complete", D + "18:30:00Z", "s2", "wholesale")),
-    (3, "s3", _status("e2", "sh_2", D + "18:30:00Z", "complete", D + "18:30:00Z", "s2", "wholesale")),
-    (4, "s4", _status("e3", "sh_3", D + "12:00:00Z", "start", D + "12:00:00Z")),
-    (5, "s5", _status("e4", "sh_3", D + "12:01:00Z", "start", D + "12:00:00Z")),
-    (6, "s6", _status("e9", "sh_6", D + "12:01:00Z", "start", D + "12:00:00Z")),
+    (11, "desk-begun", status("u10", "2026-02-03T08:15:00Z", "desk", "start")),
+    (12, "lamp-begun", status("u11", "2026-02-03T09:40:00Z", "lamp", "start")),
+    (14, "lamp-done", status("u12", "2026-02-05T17:05:00Z", "lamp", "complete")),
+    (15, "lamp-done-again", status("u12", "2026-02-05T17:05:00Z", "lamp", "complete")),
+    (17, "sofa-stopped", status("u13", "2026-02-04T10:00:00Z", "sofa", "cancel")),
 ]
 PRODUCTS_WAVE_1 = [
-    (1, "p1", _products("e1", "sh_1", D + "12:00:00Z", [("p1", 21), ("p2", 55)])),
-    (2, "p2", _products("e1", "sh_1", D + "13:00:00Z", [("p1", 21), ("p2", 55)])),
-    (3, "p3", _products("e2", "sh_1", D + "11:00:00Z", [("p1", 21), ("p3", 55)])),
-    (4, "p4", _products("e3", "sh_2", D + "11:00:00Z", [("p5", 6), ("p6", 4)])),
-    (5, "p5", _products("e4", "sh_2", D + "11:00:00Z", [("p5", 6), ("p6", 4)])),
-    (6, "p6", _products("e5", "sh_3", D + "11:00:00Z", [("p5", 6), ("p6", 4)])),
+    (21, "desk-list", products("v30", "2026-02-03T08:30:00Z", "desk", bolt=7, nut=9)),
+    (23, "desk-list-late", products("v31", "2026-02-03T07:10:00Z", "desk", nut=5, gear=2)),
+    (24, "lamp-list", products("v32", "2026-02-03T10:00:00Z", "lamp", bolt=1)),
+    (26, "lamp-list-fixed", products("v32", "2026-02-03T10:00:00Z", "lamp", bolt=3)),
 ]
 PRODUCTS_WAVE_2 = [
-    (7, "p7", _products("e5", "sh_2", D + "11:00:00Z", [("p6", 6), ("p7", 4)])),
-    (8, "p8", _products("e7", "sh_3", "2026-06-05T11:00:00Z", [("p6", 6), ("p7", 4)])),
-    (9, "p9", _products("e8", "sh_6", "2026-06-05T11:00:00Z", [("p6", 6), ("p7", 4)])),
+    (31, "desk-bolt-back", products("v33", "2026-02-06T09:00:00Z", "desk", gear=4, bolt=6)),
+    (33, "lamp-emptied", products("v34", "2026-02-06T12:00:00Z", "lamp")),
+    (34, "sofa-list-old", products("v35", "2026-02-02T06:00:00Z", "sofa", cog=8)),
 ]
 
 
 def raw_frame(spark, rows, feed_name):
-    loaded = datetime(2026, 4, 5, tzinfo=timezone.utc)
-    data = [
-        (
-            offset,
-            doc["event_id"],
-            datetime.fromisoformat(doc["event_timestamp"].replace("Z", "+00:00")),
-            doc["event_name"],
-            feed_name,
-            json.dumps(doc),
-            loaded,
-            path,
-        )
-        for offset, path, doc in rows
-    ]
+    loaded = datetime(2026, 2, 7, tzinfo=timezone.utc)
+    times = [datetime.fromisoformat(doc["event_timestamp"]) for _, _, doc in rows]
+    data = [(offset, doc["event_id"], at, doc["event_name"], feed_name, json.dumps(doc), loaded, path) for (offset, path, doc), at in zip(rows, times)]
     return spark.createDataFrame(data, RAW)

@@ -123,14 +123,3 @@ def test_resume_offsets_ignore_failures(spark):
     assert LG.next_run_id(ledger.limit(0)).first()[0] == 1
     failures = {r.job_name: (r.failures, r.last_error, r.open) for r in LG.failures(ledger).collect()}
     assert failures["A"] == (1, "boom", True) and failures["B"] == (0, None, False)
-
-
-def test_broadcast_only_within_row_and_byte_bounds(spark):
-    from waybill.operators.joins import broadcast_if_small
-
-    paths = spark.createDataFrame([(f"status/2026/{i:05d}.json",) for i in range(100)], "p string")
-    assert broadcast_if_small(paths) is not paths
-    assert broadcast_if_small(paths, max_rows=99) is paths
-    # 100 paths of 22 bytes each are 2,200 bytes.
-    assert broadcast_if_small(paths, max_bytes=2_199) is paths
-    assert broadcast_if_small(paths, max_bytes=2_200) is not paths

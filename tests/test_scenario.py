@@ -1,136 +1,104 @@
-"""Two waves of deliveries through cleanse and both curated policies, traced by hand."""
+"""The made-up deliveries through cleanse and both curating policies, with results worked out by hand."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.scenario import PRODUCTS_WAVE_1, PRODUCTS_WAVE_2, STATUS_ROWS, raw_frame
 from waybill.feeds import PRODUCTS, STATUS
-from waybill.operators import event_time as ET
+from waybill.operators import event_time
 from waybill.plans.jobs import run_cleanse, run_curate
 from waybill.plans.store import Ledger, TableStore
 
-def t0():
-    return F.lit("2026-04-05 00:00:00").cast("timestamp")
 
+def stamp():
+    return F.lit("2026-02-07 00:00:00").cast("timestamp")
 
-def _run_wave(spark, store, log, raw_s, raw_p, batch_size):
-    run_cleanse(STATUS, raw_s, store, log, batch_size=batch_size, as_of=t0())
-    run_cleanse(PRODUCTS, raw_p, store, log, batch_size=batch_size, as_of=t0())
-    run_curate(STATUS, store.read("cln_status"), store, log, batch_size=batch_size, as_of=t0())
-    run_curate(PRODUCTS, store.read("cln_products"), store, log, batch_size=batch_size, as_of=t0())
 
+def cleanse_both(spark, store, log, products, batch_size=None):
+    for feed, rows in ((STATUS, STATUS_ROWS), (PRODUCTS, products)):
+        run_cleanse(feed, raw_frame(spark, rows, feed.name), store, log, batch_size=batch_size, as_of=stamp())
 
-def _headers(store):
-    return {
-        r.shipment_business_id: (r.meta_source_latest_file_path, sorted(r.meta_source_file_path_lst))
-        for r in store.read("shipment").collect()
-    }
 
+def headers(frame):
+    return {r.shipment_business_id: r.meta_source_latest_file_path for r in frame.collect()}
 
-def _products(store):
-    return {
-        (r.shipment_uuid_bid, r.product_id): (r.product_qty, sorted(r.meta_source_file_path_lst))
-        for r in store.read("shipment_product")
-        .join(store.read("shipment").select("shipment_uuid", F.col("shipment_business_id").alias("shipment_uuid_bid")), "shipment_uuid")
-        .collect()
-    }
+
+def lines(products, header):
+    named = products.join(header.select("shipment_uuid", "shipment_business_id"), "shipment_uuid")
+    return {(r.shipment_business_id, r.product_id): (r.product_qty, sorted(r.meta_source_file_path_lst)) for r in named.collect()}
 
 
 @pytest.mark.parametrize("batch_size", [None, 1, 2])
-def test_arrival_policy_two_waves(spark, tmp_path, batch_size):
+def test_last_arrival_wins(spark, tmp_path, batch_size):
     store, log = TableStore(spark, str(tmp_path)), Ledger(spark, str(tmp_path))
-    raw_s = raw_frame(spark, STATUS_ROWS, STATUS.name)
-    wave1_p = raw_frame(spark, PRODUCTS_WAVE_1, PRODUCTS.name)
-    all_p = raw_frame(spark, PRODUCTS_WAVE_1 + PRODUCTS_WAVE_2, PRODUCTS.name)
-
-    _run_wave(spark, store, log, raw_s, wave1_p, batch_size)
-    assert store.read("cln_status").count() == 5
-    assert store.read("cln_products").count() == 5
-    cln_s = {r.event_id: r.raw_offset_id_lst for r in store.read("cln_status").collect()}
-    assert cln_s["e2"] == [3, 2]
-    cln_p = {r.event_id: r.raw_offset_id_lst for r in store.read("cln_products").collect()}
-    assert cln_p["e1"] == [2, 1]
-    headers = _headers(store)
-    assert headers == {
-        "sh_1": ("p3", ["p1", "p2", "p3", "s1"]),
-        "sh_2": ("p5", ["p4", "p5", "s2", "s3"]),
-        "sh_3": ("p6", ["p6", "s4", "s5"]),
-        "sh_6": ("s6", ["s6"]),
-    }
-    assert store.read("shipment_status").count() == 4
-    assert _products(store) == {
-        ("sh_1", "p1"): (21, ["p1", "p2", "p3"]),
-        ("sh_1", "p3"): (55, ["p3"]),
-        ("sh_2", "p5"): (6, ["p4", "p5"]),
-        ("sh_2", "p6"): (4, ["p4", "p5"]),
-        ("sh_3", "p5"): (6, ["p6"]),
-        ("sh_3", "p6"): (4, ["p6"]),
-    }
 
-    _run_wave(spark, store, log, raw_s, all_p, batch_size)
-    cln_p = {r.event_id: r.raw_offset_id_lst for r in store.read("cln_products").collect()}
-    assert len(cln_p) == 7 and cln_p["e5"] == [7, 6]
-    headers = _headers(store)
-    assert headers == {
-        "sh_1": ("p3", ["p1", "p2", "p3", "s1"]),
-        "sh_2": ("p7", ["p4", "p5", "p6", "p7", "s2", "s3"]),
-        "sh_3": ("p8", ["p6", "p8", "s4", "s5"]),
-        "sh_6": ("p9", ["p9", "s6"]),
+    def wave(products):
+        cleanse_both(spark, store, log, products, batch_size)
+        for feed in (STATUS, PRODUCTS):
+            run_curate(feed, store.read(f"cln_{feed.short}"), store, log, batch_size=batch_size, as_of=stamp())
+        return lines(store.read("shipment_product"), store.read("shipment"))
+
+    found = wave(PRODUCTS_WAVE_1)
+    assert {r.event_id: r.raw_offset_id_lst for r in store.read("cln_status").collect()} == {"u10": [11], "u11": [12], "u12": [15, 14], "u13": [17]}
+    assert {r.event_id: r.raw_offset_id_lst for r in store.read("cln_products").collect()} == {"v30": [21], "v31": [23], "v32": [26, 24]}
+    assert headers(store.read("shipment")) == {"desk": "desk-list-late", "lamp": "lamp-list-fixed", "sofa": "sofa-stopped"}
+    assert found == {
+        ("desk", "nut"): (5, ["desk-list", "desk-list-late"]),
+        ("desk", "gear"): (2, ["desk-list-late"]),
+        ("lamp", "bolt"): (3, ["lamp-list", "lamp-list-fixed"]),
     }
-    assert store.read("shipment_status").count() == 4
-    assert _products(store) == {
-        ("sh_1", "p1"): (21, ["p1", "p2", "p3"]),
-        ("sh_1", "p3"): (55, ["p3"]),
-        ("sh_2", "p6"): (6, ["p4", "p5", "p6", "p7"]),
-        ("sh_2", "p7"): (4, ["p6", "p7"]),
-        ("sh_3", "p6"): (6, ["p6", "p8"]),
-        ("sh_3", "p7"): (4, ["p8"]),
-        ("sh_6", "p6"): (6, ["p9"]),
-        ("sh_6", "p7"): (4, ["p9"]),
+
+    found = wave(PRODUCTS_WAVE_1 + PRODUCTS_WAVE_2)
+    assert headers(store.read("shipment")) == {"desk": "desk-bolt-back", "lamp": "lamp-emptied", "sofa": "sofa-list-old"}
+    files = {r.shipment_business_id: sorted(r.meta_source_file_path_lst) for r in store.read("shipment").collect()}
+    assert files["lamp"] == ["lamp-begun", "lamp-done", "lamp-done-again", "lamp-emptied", "lamp-list", "lamp-list-fixed"]
+    # The bolt was missing from the list in between, so its files start anew.
+    assert found == {
+        ("desk", "gear"): (4, ["desk-bolt-back", "desk-list-late"]),
+        ("desk", "bolt"): (6, ["desk-bolt-back"]),
+        ("sofa", "cog"): (8, ["sofa-list-old"]),
     }
-    ledger = log.frame()
-    # Every run ends with an empty batch; curate's empty batch has no upper offset.
-    assert ledger.filter((F.col("job_name") == "curate_shipment_products_dev") & F.col("to_id_inclusive").isNull()).count() == 2
-    assert ledger.filter(F.col("status") != "success").count() == 0
+    names = store.read("shipment").select("shipment_uuid", "shipment_business_id")
+    statuses = store.read("shipment_status").join(names, "shipment_uuid").select("shipment_business_id", "shipment_status").collect()
+    assert sorted(map(tuple, statuses)) == [("desk", "start"), ("lamp", "complete"), ("lamp", "start"), ("sofa", "cancel")]
 
 
-def test_event_time_policy_full_builds(spark, tmp_path):
+def test_failed_batch_is_logged_whole_and_resumed(spark, tmp_path):
     store, log = TableStore(spark, str(tmp_path)), Ledger(spark, str(tmp_path))
-    raw_s = raw_frame(spark, STATUS_ROWS, STATUS.name)
-    for products, expected in (
-        (PRODUCTS_WAVE_1, {"sh_1": "s1", "sh_2": "s3", "sh_3": "s5", "sh_6": "s6"}),
-        (PRODUCTS_WAVE_1 + PRODUCTS_WAVE_2, {"sh_1": "s1", "sh_2": "s3", "sh_3": "p8", "sh_6": "p9"}),
-    ):
-        raw_p = raw_frame(spark, products, PRODUCTS.name)
-        run_cleanse(STATUS, raw_s, store, log, as_of=t0())
-        run_cleanse(PRODUCTS, raw_p, store, log, as_of=t0())
-        stg_ss = ET.stage_status(store.read("cln_status"))
-        stg_sp = ET.stage_products(store.read("cln_products"))
-        header = ET.header(stg_ss, stg_sp)
-        got = {r.shipment_business_id: r.meta_source_latest_file_path for r in header.collect()}
-        assert got == expected
-        # Staging keeps only the latest products event: #p2 (13:00) never wins sh_1.
-        assert stg_sp.filter(F.col("meta_root_business_key") == "sh_1").first().event_id == "e2"
-        lists = {r.shipment_business_id: r.meta_source_file_path_lst for r in header.collect()}
-        assert all(v == sorted(v) for v in lists.values())
-    products = ET.product_model(stg_sp).join(header.select("shipment_uuid", "shipment_business_id"), "shipment_uuid")
-    lines = {(r.shipment_business_id, r.product_id): r.meta_source_file_path_lst for r in products.collect()}
-    assert lines[("sh_1", "p1")] == ["p1", "p2", "p3"]
-    assert ("sh_1", "p2") not in lines
-    assert len(lines) == 8
-
-
-def test_event_time_incremental_rerun_changes_nothing(spark, tmp_path):
+    raw = raw_frame(spark, STATUS_ROWS, STATUS.name)
+    reason = "x" * 5000
+
+    def fail(job, batch):
+        if batch.batch_id == 2:
+            raise RuntimeError(reason)
+
+    with pytest.raises(RuntimeError):
+        run_cleanse(STATUS, raw, store, log, batch_size=2, as_of=stamp(), on_batch=fail)
+    failed = log.frame().filter("status = 'failed'").first()
+    assert (failed.from_id_exclusive, failed.to_id_inclusive, failed.error_message) == (12, 15, reason)
+    run_cleanse(STATUS, raw, store, log, batch_size=2, as_of=stamp())
+    assert log.resume_offset(failed.job_name) == 17
+    assert store.read("cln_status").count() == 4
+
+
+def test_newest_event_wins(spark, tmp_path):
     store, log = TableStore(spark, str(tmp_path)), Ledger(spark, str(tmp_path))
-    raw_s = raw_frame(spark, STATUS_ROWS, STATUS.name)
-    run_cleanse(STATUS, raw_s, store, log, as_of=t0())
-    run_cleanse(PRODUCTS, raw_frame(spark, PRODUCTS_WAVE_1, PRODUCTS.name), store, log, as_of=t0())
-    stored = ET.header(ET.stage_status(store.read("cln_status")), ET.stage_products(store.read("cln_products")))
-    stored = store.write("cur_shipment", stored)
-    run_cleanse(PRODUCTS, raw_frame(spark, PRODUCTS_WAVE_1 + PRODUCTS_WAVE_2, PRODUCTS.name), store, log, as_of=t0())
-    stg_ss, stg_sp = ET.stage_status(store.read("cln_status")), ET.stage_products(store.read("cln_products"))
-    second = store.write("cur_shipment", ET.header_incremental(store.read("cur_shipment"), stg_ss, stg_sp))
-    got = {r.shipment_business_id: r.meta_source_latest_file_path for r in second.collect()}
-    assert got == {"sh_1": "s1", "sh_2": "s3", "sh_3": "p8", "sh_6": "p9"}
-    third = ET.header_incremental(second, stg_ss, stg_sp)
-    assert sorted(map(str, third.collect())) == sorted(map(str, second.select(*ET.HEADER_COLUMNS).collect()))
+
+    def staged(products):
+        cleanse_both(spark, store, log, products)
+        return event_time.stage_status(store.read("cln_status")), event_time.stage_products(store.read("cln_products"))
+
+    first = event_time.header(*staged(PRODUCTS_WAVE_1))
+    assert headers(first) == {"desk": "desk-begun", "lamp": "lamp-done-again", "sofa": "sofa-stopped"}
+    stored = store.write("headers", first)
+
+    later = staged(PRODUCTS_WAVE_1 + PRODUCTS_WAVE_2)
+    expected = {"desk": "desk-bolt-back", "lamp": "lamp-emptied", "sofa": "sofa-stopped"}
+    assert headers(event_time.header(*later)) == expected
+    second = store.write("headers", event_time.header_incremental(stored, *later))
+    assert headers(second) == expected
+    again = event_time.header_incremental(second, *later)
+    assert sorted(map(str, again.collect())) == sorted(map(str, second.select(*event_time.HEADER_COLUMNS).collect()))
+
+    every_file = ["desk-bolt-back", "desk-list", "desk-list-late"]
+    assert lines(event_time.product_model(later[1]), second) == {("desk", "gear"): (4, every_file), ("desk", "bolt"): (6, every_file), ("sofa", "cog"): (8, ["sofa-list-old"])}

@@ -77,9 +77,10 @@ def canonical(v: Column) -> Column:
     ``to_json`` of a variant sorts object keys, drops white space and writes
     decimals without trailing zeros; doubles (``1e2``) come out as ``100.0``,
     so a trailing ``.0`` outside string literals is removed to match ``100``.
+    The pattern for literals never backtracks, so strings can have any length.
     """
     text = F.to_json(v)
-    return F.regexp_replace(text, r'("(?:[^"\\]|\\.)*")|(-?[0-9]+)\.0(?=[,\]}]|$)', "$1$2")
+    return F.regexp_replace(text, r'("(?:[^"\\]|\\.)*+")|(-?[0-9]+)\.0(?=[,\]}]|$)', "$1$2")
 
 
 def canonical_text(text: Column) -> Column:

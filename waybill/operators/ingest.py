@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from waybill.feeds import Feed
 from waybill.functions import json as J
 from waybill.functions.timestamps import rfc3339_to_timestamp
-from waybill.operators.joins import broadcast_if_small
 from waybill.operators.sequence import dense_number
 from waybill.operators.validate import validate
 from waybill.session import checkpoint_root
@@ -69,14 +68,14 @@ def walk_key(file_path: Column) -> Column:
 def load_dispositions(landing: DataFrame, raw: DataFrame, feed: Feed | None = None) -> DataFrame:
     """Landing rows plus ``disposition``: new, already_loaded or used_path.
 
-    Only raw rows whose path occurs in the landing batch are compared; the
-    batch's path list is broadcast when its size allows, so the raw log is
-    filtered where it is scanned instead of being shuffled.
+    Only raw rows whose path occurs in the landing batch are compared; if
+    their list is small, Spark broadcasts it and the raw log is filtered where
+    it is scanned.
     """
     paths = landing.select(F.col("file_path").alias("_path")).distinct()
     prior = (
         raw.select(F.col("meta_source_file_path").alias("_path"), "payload")
-        .join(broadcast_if_small(paths), "_path", "left_semi")
+        .join(paths, "_path", "left_semi")
         .select("_path", J.canonical(F.try_parse_json("payload")).alias("_prior"))
     )
     current = landing.select("file_path", J.canonical_text(F.col("content")).alias("_canon"))
@@ -190,4 +189,4 @@ def ingest_counts(classified: DataFrame, feed: Feed) -> DataFrame:
 def retract(raw: DataFrame, paths: DataFrame) -> DataFrame:
     """Raw rows minus every row loaded from one of ``paths`` (column ``file_path``)."""
     gone = paths.select(F.col("file_path").alias("meta_source_file_path")).distinct()
-    return raw.join(broadcast_if_small(gone), "meta_source_file_path", "left_anti").select(*raw.columns)
+    return raw.join(gone, "meta_source_file_path", "left_anti").select(*raw.columns)

@@ -302,22 +302,11 @@ def _compiled(spark, schema: dict, unique_items: dict[str, str], doc_col: str):
     return _COMPILED[key]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition an input that arrives in fewer partitions than the cluster has cores.
-
-    Per-document checks are CPU-bound; a small landing table stored as one
-    file would otherwise be checked by a single task.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def validate(landing: DataFrame, feed: Feed, content_col: str = "content", schema: dict | None = None) -> DataFrame:
     """Add ``doc`` (parsed VARIANT or NULL), ``errors`` and ``is_valid`` to landing rows."""
     schema = schema if schema is not None else feed.schema()
-    parsed = spread(landing).withColumn("doc", J.strict_parse(F.col(content_col)))
+    # Checks cost far more than moving a document, and input files are of any size.
+    parsed = landing.repartition(F.col(content_col)).withColumn("doc", J.strict_parse(F.col(content_col)))
     checked = with_violations(parsed, "doc", schema, dict(feed.unique_items))
     return checked.withColumn("is_valid", F.size("errors") == 0)
 

@@ -31,10 +31,6 @@ from waybill.operators.sequence import dense_number
 from waybill.plans.store import Ledger, TableStore
 
 
-# Batch boundaries up to which the whole list is fetched to the driver at once.
-MAX_COLLECTED_BATCHES = 100_000
-
-
 @dataclass(frozen=True)
 class Batch:
     batch_id: int
@@ -58,11 +54,7 @@ def plan_batches(pending: DataFrame, offset_col: str, mark: int, batch_size: int
         "_batch", ((F.col("_seq") - 1) / F.lit(batch_size)).cast("bigint") + 1
     ).drop("_seq")
     bounds = numbered.groupBy("_batch").agg(F.max(offset_col).alias("hi"), F.count(F.lit(1)).alias("n")).orderBy("_batch")
-    # Numbering is gap-free, so the batch count is known from the row count:
-    # up to MAX_COLLECTED_BATCHES boundaries are fetched in one job, more are
-    # streamed one partition at a time.
-    batches = -(-pending.count() // batch_size)
-    rows = bounds.collect() if batches <= MAX_COLLECTED_BATCHES else bounds.toLocalIterator()
+    rows = bounds.toLocalIterator(prefetchPartitions=True)
 
     def walk() -> Iterator[Batch]:
         lo = mark
@@ -130,7 +122,7 @@ def run_cleanse(
             written = store.write(table, merged)
             touched = rows.select("event_id").distinct().count()
         except Exception as exc:
-            ledger.append([_ledger_row(run_id, batch, job, "failed", mark, started, error=str(exc)[:2000], to=batch.to_inclusive)])
+            ledger.append([_ledger_row(run_id, batch, job, "failed", mark, started, error=str(exc), to=batch.to_inclusive)])
             raise
         ledger.append([_ledger_row(run_id, batch, job, "success", mark, started, rows_written=touched, to=batch.to_inclusive)])
         last, done = batch.to_inclusive, done + 1
@@ -185,7 +177,7 @@ def run_curate(
             stamp = as_of if as_of is not None else F.lit(started)
             written = curate_batch(feed, store, rows, stamp)
         except Exception as exc:
-            ledger.append([_ledger_row(run_id, batch, job, "failed", mark, started, error=str(exc)[:2000], to=batch.to_inclusive)])
+            ledger.append([_ledger_row(run_id, batch, job, "failed", mark, started, error=str(exc), to=batch.to_inclusive)])
             raise
         ledger.append([_ledger_row(run_id, batch, job, "success", mark, started, rows_written=written, to=batch.to_inclusive)])
         last, done = batch.to_inclusive, done + 1

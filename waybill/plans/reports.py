@@ -151,14 +151,75 @@ def shipment_status_timeline(spark: SparkSession, root: str) -> DataFrame:
             F.collect_list(F.struct(F.col("shipment_status_tmst").isNull().alias("nt"), "shipment_status_tmst", "shipment_status"))
         ).alias("_t")
     )
+    # A status without a time is the latest only if no status has one.
+    latest = F.coalesce(F.try_element_at(F.filter("_t", lambda x: ~x["nt"]), F.lit(-1)), F.element_at("_t", -1))
     return per_ship.select(
         "shipment_uuid",
         F.transform("_t", lambda x: x["shipment_status"]).alias("statuses"),
-        F.element_at("_t", -1)["shipment_status"].alias("latest_status"),
-        F.element_at("_t", -1)["shipment_status_tmst"].alias("latest_status_tmst"),
+        latest["shipment_status"].alias("latest_status"),
+        latest["shipment_status_tmst"].alias("latest_status_tmst"),
     )
 
 
+def _hours(start: str, end: str):
+    return (F.unix_micros(end) - F.unix_micros(start)) / 3.6e9
+
+
+def _status_times(status: DataFrame) -> DataFrame:
+    """One row per shipment: which statuses it has, and the times of its start and completion."""
+    time_of = lambda name: F.max(F.when(F.col("shipment_status") == name, F.col("shipment_status_tmst")))
+    return status.groupBy("shipment_uuid").agg(
+        F.collect_set("shipment_status").alias("statuses"), time_of("start").alias("started_tmst"), time_of("complete").alias("completed_tmst")
+    )
+
+
+def open_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments that started but neither completed nor were cancelled, how long they are open and what they carry."""
+    header, status, products = arrival_tables(spark, root)
+    has = lambda name: F.array_contains("statuses", name)
+    waiting = _status_times(status).filter(has("start") & ~has("complete") & ~has("cancel"))
+    lines = products.groupBy("shipment_uuid").agg(F.count("*").alias("product_lines"), F.sum("product_qty").cast("long").alias("total_qty"))
+    newest = reduce(lambda a, b: a.unionByName(b), (raw(spark, root, f).select("event_tmst") for f in FEEDS)).agg(F.max("event_tmst")).scalar()
+    rows = waiting.join(header.select("shipment_uuid", "shipment_business_id", "shipment_type"), "shipment_uuid").join(lines, "shipment_uuid", "left")
+    return rows.withColumn("now", newest).select(
+        "shipment_uuid",
+        "shipment_business_id",
+        "shipment_type",
+        "started_tmst",
+        _hours("started_tmst", "now").alias("open_hours"),
+        F.coalesce("product_lines", F.lit(0).cast("long")).alias("product_lines"),
+        F.coalesce("total_qty", F.lit(0).cast("long")).alias("total_qty"),
+    )
+
+
+def shipment_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long shipments take from start to completion, per type and month of completion."""
+    header, status, _ = arrival_tables(spark, root)
+    done = _status_times(status).filter("started_tmst is not null and completed_tmst is not null")
+    rows = done.join(header.select("shipment_uuid", "shipment_type"), "shipment_uuid").withColumn("hours", _hours("started_tmst", "completed_tmst"))
+    return rows.groupBy("shipment_type", F.trunc("completed_tmst", "month").alias("month")).agg(
+        F.count("*").alias("shipments"),
+        F.count_if(F.col("hours") < 0).alias("before_start"),
+        F.avg("hours").alias("mean_hours"),
+        F.percentile_approx("hours", 0.5, 10_000).alias("median_hours"),
+        F.percentile_approx("hours", 0.95, 10_000).alias("p95_hours"),
+    )
+
+
+def product_return_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, what completed shipments delivered, what completed returns brought back, and the share returned."""
+    header, status, products = arrival_tables(spark, root)
+    done = status.filter("shipment_status = 'complete'").select("shipment_uuid").distinct()
+    rows = products.join(done, "shipment_uuid", "left_semi").join(header.select("shipment_uuid", "shipment_type"), "shipment_uuid")
+    back, out = F.col("shipment_type") == "return", F.col("shipment_type").isin("ecommerce", "wholesale")
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("product_qty"))), F.lit(0)).cast("long")
+    # A shipment has one row per product, so rows are shipments.
+    found = rows.groupBy("product_id").agg(
+        F.count_if(out).alias("delivered_shipments"), F.count_if(back).alias("returned_shipments"), total(out).alias("delivered_qty"), total(back).alias("returned_qty")
+    )
+    return found.withColumn("return_rate", F.try_divide(F.col("returned_qty").cast("double"), F.col("delivered_qty").cast("double")))
+
+
 def top_shipments_by_events(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` shipments with the most raw deliveries across both feeds."""
     rows = _raw_both(spark, root)

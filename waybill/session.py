@@ -72,5 +72,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_workdir(spark: SparkSession, name: str) -> str:
-    """A new folder below the checkpoint root for one job run."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new folder below the checkpoint root for one job run, deleted when the session's JVM ends."""
+    folder = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
