@@ -160,6 +160,8 @@ def test_mixture_meets_its_limits(spark):
     assert 195 <= counts["small"] <= 200 and 195 <= counts[None] <= 200 and abs(sum(counts.values()) - 2000) <= 10
     assert mixed.groupBy("doc_id", "pass").count().filter("count > 1").count() == 0
     assert mixing.mix(frame.limit(0)).count() == 0
+    clashing = frame.withColumnRenamed("n_chars", "pass")
+    assert mixing.mix(clashing).columns == [*clashing.columns, "block", "place"]
 
 
 def test_licences(spark):

@@ -50,8 +50,8 @@ def mix(docs: DataFrame, budget: int | None = None, most_epochs: float | None =
     part of one.  Each pass is a new random permutation of the source, dealt
     into blocks of about ten thousand documents; the part is its first whole
     blocks and the beginning of the next, up to the budget.  Added columns:
-    ``pass``, ``block`` and ``place``, which order a source's rows (``docs``
-    must not have columns of these names).  Rows
+    ``pass``, ``block`` and ``place``, which order a source's rows; a column
+    of ``docs`` with one of these names stays instead.  Rows
     without a source form a source of their own, null texts count as one token,
     and equal rows are drawn together.
     """
@@ -88,10 +88,12 @@ def mix(docs: DataFrame, budget: int | None = None, most_epochs: float | None =
     cut = cut.join(ends, ["key", "block"], "left").select("key", F.col("block").alias("end_block"), F.coalesce("end", F.lit(-(1 << 63))).alias("end_place"))
     plan = stored(plan.join(cut, "key", "left"), "mixture")
 
+    own = {c.lower() for c in docs.columns}
+    added = [c for c in ("pass", "block", "place") if c not in own]
     passes = F.explode(F.sequence(F.lit(0), F.when(F.col("part") > 0, F.col("whole")).otherwise(F.greatest(F.col("whole") - 1, F.lit(0)))))
     rows = dealt(sized.join(plan, F.col("of") == F.col("key")), passes)
     begun = F.col("end_block").isNull() | (F.col("block") < F.col("end_block")) | ((F.col("block") == F.col("end_block")) & (F.col("place") <= F.col("end_place")))
-    return rows.filter((F.col("pass") < F.col("whole")) | ((F.col("part") > 0) & begun)).select("row.*", "pass", "block", "place")
+    return rows.filter((F.col("pass") < F.col("whole")) | ((F.col("part") > 0) & begun)).select("row.*", *added)
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
