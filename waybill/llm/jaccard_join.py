@@ -40,6 +40,8 @@ REGION_ROWS = 2000
 #: similarity.  Pairs that agree in fewer than this are below the limit, but
 #: for a chance of one in ten million.
 LEAST_CELLS = 133
+#: Rows of the bit map that picks documents before their texts are shuffled, 64 bits each.
+MAP_ROWS = 1 << 19
 _MEMBER = ["region", "layer", "id", "component", "far", "cells"]
 _FACTORS = (mix(np.arange(1, LAYERS * CROSSED + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (mix(np.arange(1, LAYERS * CROSSED + 1, dtype=np.uint64) << np.uint64(20)) >> np.uint64(32)).astype(np.uint32)
@@ -78,8 +80,26 @@ def _measure(batches):
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(common, pa.int64()), pa.array(union, pa.int64())], ["a", "b", "common", "total"])
 
 
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` with a column ``marked``: true for every ``doc_id`` of ``wanted`` and for few others.
+
+    An id's hash value is one bit of a map.  However many ids it holds, the map
+    has at most ``MAP_ROWS`` rows, so it can be broadcast; with very many ids it
+    only marks more of the other rows.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * MAP_ROWS))
+    bit = "shiftleft(1L, cast(map_place % 64 as int))"
+    bits = wanted.withColumn("map_place", place).groupBy(F.expr("map_place div 64").alias("map_row")).agg(F.expr(f"bit_or({bit})").alias("map_bits"))
+    placed = docs.withColumn("map_place", place).withColumn("map_row", F.expr("map_place div 64"))
+    marked = F.coalesce(F.expr(f"(map_bits & {bit}) <> 0"), F.lit(False))
+    return placed.join(F.broadcast(bits), "map_row", "left").withColumn("marked", marked).drop("map_row", "map_place", "map_bits")
+
+
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    return stored(docs.join(wanted.distinct(), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")), "join-texts")
+    """One text of each wanted ``doc_id``; other texts are hardly shuffled."""
+    wanted = stored(wanted.distinct(), "join-wanted")
+    some = _marked(docs, wanted).filter("marked").drop("marked")
+    return stored(some.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")), "join-texts")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -188,12 +208,15 @@ def groups(docs: DataFrame) -> DataFrame:
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with one document left of each group of near copies: the one with the smallest ``doc_id``.
 
-    Rows without ``doc_id`` stay.  Copies are mostly fewer than the documents
-    that stay, so their list is stored and joined: while it is small, Spark
-    broadcasts it and no text is shuffled.
+    Rows without ``doc_id`` stay.  Only rows that the bit map of the copies
+    marks are joined with their list; the others pass without a shuffle.
     """
     copies = stored(groups(docs).filter("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    at = names[[c.lower() for c in docs.columns].index("doc_id")]
+    rows = _marked(docs.toDF(*names).withColumn("doc_id", F.col(at)), copies)
+    kept = rows.filter("not marked").union(rows.filter("marked").join(copies, "doc_id", "left_anti").select(*rows.columns))
+    return kept.select(*names).toDF(*docs.columns)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
