@@ -58,12 +58,29 @@ def arrival_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     return header, status, products
 
 
+def arrival_status(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival-policy status table; reads the status feed only."""
+    return arrival.merge_status(None, cleansed(spark, root, STATUS), build_time())
+
+
+def arrival_products(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival-policy product table; reads the products feed only."""
+    return arrival.merge_products(None, cleansed(spark, root, PRODUCTS), build_time())
+
+
+def staged_status(spark: SparkSession, root: str) -> DataFrame:
+    """Event-time staging of the status feed, full build."""
+    return event_time.stage_status(cleansed(spark, root, STATUS))
+
+
+def staged_products(spark: SparkSession, root: str) -> DataFrame:
+    """Event-time staging of the products feed, full build."""
+    return event_time.stage_products(cleansed(spark, root, PRODUCTS))
+
+
 def staging(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Event-time staging (status, products), full build."""
-    return (
-        event_time.stage_status(cleansed(spark, root, STATUS)),
-        event_time.stage_products(cleansed(spark, root, PRODUCTS)),
-    )
+    return staged_status(spark, root), staged_products(spark, root)
 
 
 def event_time_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

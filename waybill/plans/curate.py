@@ -12,7 +12,7 @@ from waybill.functions.keys import uuid5
 from waybill.operators import arrival as A
 from waybill.operators import event_time as ET
 from waybill.operators.cleanse import product_lines, with_products_fields
-from waybill.plans.common import build_time, arrival_tables, cleansed, ledger, raw, staging
+from waybill.plans.common import arrival_products, arrival_status, arrival_tables, build_time, cleansed, ledger, raw, staging
 from waybill.plans.jobs import run_curate
 from waybill.plans.store import Ledger, TableStore
 from waybill.session import fresh_workdir
@@ -113,12 +113,12 @@ def shipment_header_arrival(spark: SparkSession, root: str) -> DataFrame:
 
 def shipment_status_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Curated shipment status rows under the arrival policy."""
-    return arrival_tables(spark, root)[1].select(*A.STATUS_COLUMNS)
+    return arrival_status(spark, root).select(*A.STATUS_COLUMNS)
 
 
 def shipment_product_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Curated shipment product rows under the arrival policy, with trailing-run lineage."""
-    return arrival_tables(spark, root)[2].select(*A.PRODUCT_COLUMNS)
+    return arrival_products(spark, root).select(*A.PRODUCT_COLUMNS)
 
 
 def prune_orphans(spark: SparkSession, root: str) -> DataFrame:

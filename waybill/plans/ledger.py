@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from waybill.feeds import FEEDS
 from waybill.operators import ledger as LG
-from waybill.plans.common import cleansed, ledger, raw
+from waybill.operators.cleanse import dedupe_events
+from waybill.plans.common import ledger, raw
 
 
 def next_run_id(spark: SparkSession, root: str) -> DataFrame:
@@ -23,14 +24,18 @@ def resume_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backlog(spark: SparkSession, root: str) -> DataFrame:
-    """Per job, its mark and the rows waiting beyond it."""
+    """Per job, its mark and the rows waiting beyond it.
+
+    A cleansed row carries the highest offset of its event id, so the raw log's
+    ids and offsets give the cleansed offsets without a cleanse.
+    """
     raw_offsets = reduce(
         lambda a, b: a.unionByName(b),
         [raw(spark, root, f).select(F.lit(f.name).alias("feed"), "offset_id") for f in FEEDS],
     )
     cln_offsets = reduce(
         lambda a, b: a.unionByName(b),
-        [cleansed(spark, root, f).select(F.lit(f.name).alias("feed"), F.col("raw_offset_id").alias("offset_id")) for f in FEEDS],
+        [dedupe_events(raw(spark, root, f)).select(F.lit(f.name).alias("feed"), "offset_id") for f in FEEDS],
     )
     return LG.backlog(ledger(spark, root), raw_offsets, cln_offsets)
 

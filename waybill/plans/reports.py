@@ -12,7 +12,7 @@ from waybill.functions import json as J
 from waybill.functions import lists as L
 from waybill.operators import arrival as A
 from waybill.operators.sequence import max_before
-from waybill.plans.common import arrival_tables, cleansed, raw
+from waybill.plans.common import arrival_status, arrival_tables, cleansed, raw
 
 
 def _raw_both(spark, root) -> DataFrame:
@@ -145,7 +145,7 @@ def lineage_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def shipment_status_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Per shipment: its curated statuses in time order and the status it reached last."""
-    status = arrival_tables(spark, root)[1]
+    status = arrival_status(spark, root)
     per_ship = status.groupBy("shipment_uuid").agg(
         F.array_sort(
             F.collect_list(F.struct(F.col("shipment_status_tmst").isNull().alias("nt"), "shipment_status_tmst", "shipment_status"))
