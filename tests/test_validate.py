@@ -110,12 +110,12 @@ def test_products_documents(spark):
     ]
     got = _check(spark, PRODUCTS, texts)
     assert [v for v, _ in got[:4]] == [True, True, True, True]
-    assert got[4] == (False, ["event_data.products[].product_quantity:wrong_type"])
-    assert got[5] == (False, ["event_data.products[].product_quantity:wrong_type"])
-    assert got[6] == (False, ["event_data.products[].product_quantity:out_of_range"])
-    assert got[7] == (False, ["event_data.products:duplicate_product"])
-    assert got[8] == (False, ["event_data.products[].product_id:wrong_type"])
-    assert got[9] == (False, ["event_data.products[].product_id:missing"])
+    assert got[4] == (False, ["event_data.products[0].product_quantity:wrong_type"])
+    assert got[5] == (False, ["event_data.products[0].product_quantity:wrong_type"])
+    assert got[6] == (False, ["event_data.products[0].product_quantity:out_of_range"])
+    assert got[7] == (False, ["event_data.products[1].product_id:duplicate_product"])
+    assert got[8] == (False, ["event_data.products[0].product_id:wrong_type"])
+    assert got[9] == (False, ["event_data.products[0].product_id:missing"])
     assert got[10] == (False, ["event_data.products:wrong_type"])
     assert got[11] == (False, ["event_data.products:wrong_type"])
 

@@ -19,6 +19,7 @@ from waybill.functions import lists as L
 from waybill.functions.keys import uuid5
 from waybill.functions.timestamps import rfc3339_to_timestamp
 from waybill.operators.cleanse import with_products_fields, with_status_fields
+from waybill.operators.sequence import max_before
 
 HEADER_COLUMNS = [
     "shipment_uuid",
@@ -300,3 +301,27 @@ def orphans(cln_products: DataFrame) -> DataFrame:
     )
     gone = candidates.join(lines.select("shipment_uuid", "product_id"), ["shipment_uuid", "product_id"], "left_anti")
     return gone.select("shipment_uuid", "product_id", uuid5(F.col("shipment_business_id"), F.col("product_id")).alias("shipment_product_uuid"))
+
+
+def header_history(cln: DataFrame) -> DataFrame:
+    """Versions of each shipment's technical id and type in event-time order, from cleansed rows of both feeds.
+
+    Of rows with the same time only the one processed last counts.  The row
+    before and the version after are found as prefix maxima over ranges of
+    time, so a shipment with very many events is spread over many tasks.
+    """
+    rows = header_candidates(cln).select(
+        "shipment_uuid",
+        F.col("meta_source_tmst").alias("valid_from"),
+        F.struct("shipment_business_id", "shipment_technical_id", "shipment_type").alias("state"),
+        F.struct((F.col("event_type") == PRODUCTS.name).alias("products"), "raw_offset_id").alias("processed"),
+    )
+    moments = rows.groupBy("shipment_uuid", "valid_from").agg(F.max_by("state", "processed").alias("state"))
+    moments = moments.withColumn("moment", F.struct("valid_from", "state.shipment_technical_id", "state.shipment_type"))
+    moments = max_before(moments, ["shipment_uuid"], "valid_from", "moment", out="before")
+    same = F.col("before").isNotNull()
+    for name in ("shipment_technical_id", "shipment_type"):
+        same = same & F.col(f"before.{name}").eqNullSafe(F.col(f"state.{name}"))
+    versions = moments.filter(~same).withColumn("backwards", -F.unix_micros("valid_from"))
+    versions = max_before(versions.select("shipment_uuid", "valid_from", "state", "backwards"), ["shipment_uuid"], "backwards", "backwards", out="next")
+    return versions.select("shipment_uuid", "valid_from", F.timestamp_micros(-F.col("next")).alias("valid_to"), "state.*")

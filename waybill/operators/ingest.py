@@ -171,7 +171,7 @@ def ingest(landing: DataFrame, raw: DataFrame, feed: Feed, as_of: Column | None
     classified = classify(landing, raw, feed).checkpoint(eager=True)
     to_load = classified.filter(F.col("is_valid") & (F.col("disposition") != ALREADY_LOADED))
     loaded = raw_rows(assign_offsets(to_load, raw), feed, as_of)
-    quarantined = quarantine_rows(classified, as_of)
+    quarantined = quarantine_rows(classified.filter(F.col("disposition") != ALREADY_LOADED), as_of)
     return loaded, quarantined, classified
 
 

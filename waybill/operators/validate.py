@@ -12,9 +12,9 @@ Rules: ``not_json`` (not exactly one JSON value, or a repeated key),
 fraction where an integer is required), ``out_of_range`` (integers must fit
 32 bits, as they are stored as INT), ``enum`` (exact text), ``timestamp``
 (``format: date-time`` must be a real RFC 3339 date-time) and
-``duplicate_<item>`` (a key repeated inside an array, e.g. one product listed
-twice in one event).  Nothing below a missing or mistyped object or array is
-checked.
+``duplicate_<item>`` (a key that repeats an earlier one inside an array, e.g. one
+product listed twice in one event).  Paths give an array element's position from
+0.  Nothing below a missing or mistyped object or array is checked.
 """
 
 from __future__ import annotations
@@ -170,6 +170,10 @@ def _join(path: str, key: str) -> str:
     return key if not path else f"{path}.{key}"
 
 
+def _element(path: str, position: Column) -> Column:
+    return F.concat(F.lit(f"{path}["), position.cast("string"), F.lit("]"))
+
+
 def _static_paths(schema: dict, prefix: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
     """Paths of schema nodes that are not inside an array, root first."""
     out = [prefix]
@@ -239,25 +243,19 @@ def _node(schema: dict, path: tuple[str, ...], unique_items: dict[str, str], res
                 ),
             )
             item_label = f"{label}[]"
-            arr_parts.append(
-                F.flatten(
-                    F.transform(
-                        typed,
-                        lambda s: _node(
-                            item_schema,
-                            (),
-                            unique_items,
-                            lambda p: (s[_slot_name("v", p)], s[_slot_name("t", p)]),
-                            item_label,
-                        ),
-                    )
-                )
-            )
+
+            def item_errors(s: Column, i: Column) -> Column:
+                found = _node(item_schema, (), unique_items, lambda p: (s[_slot_name("v", p)], s[_slot_name("t", p)]), item_label)
+                return F.transform(found, lambda e: F.replace(e, F.lit(item_label), _element(label, i)))
+
+            arr_parts.append(F.flatten(F.transform(typed, item_errors)))
         if label in unique_items:
             key = unique_items[label]
-            ids = F.filter(F.transform(elements, lambda x: J.get_string(x, key)), lambda i: i.isNotNull())
-            rule = "duplicate_" + key.removesuffix("_id")
-            arr_parts.append(_if(F.size(F.array_distinct(ids)) < F.size(ids), _one(f"{label}:{rule}")))
+            ids = F.transform(elements, lambda x: J.get_string(x, key))
+            named = F.filter(ids, lambda i: i.isNotNull())
+            rule = f".{key}:duplicate_{key.removesuffix('_id')}"
+            repeats = F.transform(ids, lambda x, i: F.when(F.array_position(ids, x) <= i, F.concat(_element(label, i), F.lit(rule))))
+            arr_parts.append(_if(F.size(F.array_distinct(named)) < F.size(named), F.filter(repeats, lambda e: e.isNotNull())))
         parts.append(_if(type_ok & (kind == "array"), _concat(arr_parts)))
     return _concat(parts)
 

@@ -51,7 +51,11 @@ def arrival_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     The status job runs before the products job; as one run over all rows
     of each feed, that is one header merge per feed and one upsert per child.
     """
-    cln_s, cln_p = cleansed(spark, root, STATUS), cleansed(spark, root, PRODUCTS)
+    return curated(cleansed(spark, root, STATUS), cleansed(spark, root, PRODUCTS))
+
+
+def curated(cln_s: DataFrame, cln_p: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Arrival-policy header, status and product tables over cleansed rows of both feeds."""
     header = arrival.merge_header(arrival.merge_header(None, cln_s, build_time()), cln_p, build_time())
     status = arrival.merge_status(None, cln_s, build_time())
     products = arrival.merge_products(None, cln_p, build_time())

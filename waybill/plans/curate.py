@@ -213,3 +213,8 @@ def policy_diff(spark: SparkSession, root: str) -> DataFrame:
     return a.join(e, "shipment_uuid").filter(~F.coalesce(same, F.lit(False))).select(
         "shipment_uuid", "arrival_event_type", "arrival_event_id", "event_time_event_type", "event_time_event_id", "arrival_tmst", "event_time_tmst"
     )
+
+
+def shipment_header_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which technical id and type each shipment had from when to when."""
+    return A.header_history(cleansed(spark, root, STATUS).unionByName(cleansed(spark, root, PRODUCTS)))

@@ -11,7 +11,10 @@ from waybill.feeds import FEEDS, PRODUCTS, STATUS, Feed
 from waybill.operators import ingest as I
 from waybill.operators.validate import contract_checks, error_kind, validate
 from waybill.plans.common import build_time, landing, raw, session_ready
-from waybill.sources.tables import read_table
+from waybill.plans.jobs import run_ingest
+from waybill.plans.store import TableStore
+from waybill.session import fresh_workdir
+from waybill.sources.tables import QUARANTINE, RAW, read_table
 
 
 def _both(fn) -> DataFrame:
@@ -120,6 +123,32 @@ def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     return _both(lambda f: I.ingest_counts(ingest_feed(spark, root, f)[2], f))
 
 
+def ingest_quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine rows of one ingest run over both feeds: invalid files that were not loaded before."""
+
+    def rows(feed: Feed) -> DataFrame:
+        classified = I.classify(landing(spark, root, feed), raw(spark, root, feed), feed).filter(F.col("disposition") != I.ALREADY_LOADED)
+        return I.quarantine_rows(classified, build_time()).drop("meta_insert_tmst").select(F.lit(feed.name).alias("feed"), "*")
+
+    return _both(rows)
+
+
+def ingest_landing_zone(spark: SparkSession, root: str) -> DataFrame:
+    """What the stored raw logs and quarantines gain when both landing zones are ingested, then offered once more."""
+    store = TableStore(spark, fresh_workdir(spark, "ingest"))
+    for _ in range(2):
+        for feed in FEEDS:
+            run_ingest(feed, landing(spark, root, feed), store, raw(spark, root, feed), build_time())
+
+    def gained(feed: Feed) -> DataFrame:
+        loaded = store.appended(f"raw_{feed.short}", RAW).withColumnRenamed("meta_source_file_path", "file_path")
+        refused = store.appended(f"quarantine_{feed.short}", QUARANTINE).withColumn("offset_id", F.lit(None).cast("bigint"))
+        sides = [df.select(F.lit(feed.name).alias("feed"), "file_path", F.lit(target).alias("target"), "offset_id", "event_id", "event_tmst") for target, df in (("raw", loaded), ("quarantine", refused))]
+        return sides[0].unionByName(sides[1])
+
+    return _both(gained)
+
+
 def _replaced(spark, root, feed: Feed) -> DataFrame:
     return I.load_dispositions(landing(spark, root, feed), raw(spark, root, feed), feed).filter(
         F.col("disposition") == I.USED_PATH
@@ -135,12 +164,17 @@ def retract_source_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def reload_replaced_files(spark: SparkSession, root: str) -> DataFrame:
-    """Status raw log after replaying replaced files: old rows retracted, new content loaded."""
-    feed = STATUS
+def corrected_raw(spark: SparkSession, root: str, feed: Feed) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Replay a feed's replaced files: the raw rows kept, the rows reloaded, and quarantine rows of files now invalid."""
     original = raw(spark, root, feed)
     replaced = _replaced(spark, root, feed)
     kept = I.retract(original, replaced.select("file_path"))
     checked = I.classify(replaced.drop("disposition"), original.limit(0), feed).drop("disposition")
     reloaded = I.raw_rows(I.assign_offsets(checked.filter("is_valid"), original), feed, build_time())
+    return kept, reloaded, I.quarantine_rows(checked, build_time())
+
+
+def reload_replaced_files(spark: SparkSession, root: str) -> DataFrame:
+    """Status raw log after replaying replaced files: old rows retracted, new content loaded."""
+    kept, reloaded, _ = corrected_raw(spark, root, STATUS)
     return kept.select(*RAW_OUT).unionByName(reloaded.select(*RAW_OUT))

@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 
 from waybill.feeds import PRODUCTS, STATUS, Feed
 from waybill.operators import arrival
+from waybill.operators import ingest as I
 from waybill.operators.cleanse import merge_cleansed
 from waybill.operators.sequence import dense_number
 from waybill.plans.store import Ledger, TableStore
+from waybill.sources.tables import QUARANTINE, RAW
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,26 @@ def plan_batches(pending: DataFrame, offset_col: str, mark: int, batch_size: int
     return numbered, walk()
 
 
+def run_ingest(feed: Feed, landing: DataFrame, store: TableStore, earlier: DataFrame, as_of: Column) -> None:
+    """Append a feed's new landing files to the stored raw log or quarantine, and the run's counts to ``ingest_runs``.
+
+    The raw log is ``earlier`` plus what runs appended to the store.  Files
+    found in it or in the quarantine with the same content are skipped, so a
+    run that stopped between its writes is completed by the next one.
+    """
+    raw_log, quarantine = f"raw_{feed.short}", f"quarantine_{feed.short}"
+    known = earlier.select(*RAW.fieldNames()).unionByName(store.appended(raw_log, RAW))
+    loaded, refused, classified = I.ingest(landing, known, feed, as_of)
+    before = store.appended(quarantine, QUARANTINE).select(F.col("file_path").alias("_path"), F.col("payload").alias("_text"))
+    counts = I.ingest_counts(classified, feed)
+    refused = refused.join(before, (F.col("file_path") == F.col("_path")) & F.col("payload").eqNullSafe(F.col("_text")), "left_anti").checkpoint()
+    again = F.col("quarantined") - F.lit(refused.count())
+    counts = counts.withColumns({"quarantined": F.col("quarantined") - again, "skipped": F.col("skipped") + again})
+    store.append(raw_log, loaded)
+    store.append(quarantine, refused)
+    store.append("ingest_runs", counts.withColumn("meta_insert_tmst", as_of))
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 

@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waybill.sources.tables import RUN_HISTORY
 
@@ -63,6 +64,17 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def appended(self, name: str, schema: StructType) -> DataFrame:
+        """All rows appended to the log ``name`` so far."""
+        path = f"{self.root}/{name}/log"
+        if not exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to the log ``name``; files written earlier stay as they are."""
+        df.write.mode("append").parquet(f"{self.root}/{name}/log")
+
 
 class Ledger:
     """The run ledger: a given history plus rows appended by this library's jobs."""
