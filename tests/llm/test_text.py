@@ -52,6 +52,22 @@ def test_jaccard_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+@pytest.mark.parametrize("own", [14, 60])
+def test_large_regions_are_compared_whole(spark, monkeypatch, own):
+    # All texts share a passage but are too different to link, except for each third one and a near copy of it.
+    monkeypatch.setattr(jaccard_join, "REGION_ROWS", 40)
+    passage, texts, group = sentence(1, 60), [], []
+    for i in range(150):
+        words = [f"w{i}x{k}" for k in range(own)]
+        group.append(len(texts))
+        texts.append(f"{passage} {' '.join(words)}")
+        if i % 3 == 0:
+            group.append(group[-1])
+            texts.append(f"{passage} {' '.join(words[:-3])}")
+    found = jaccard_join.groups(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == group
+
+
 def test_packing_round_trip(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True

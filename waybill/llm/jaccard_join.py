@@ -14,7 +14,8 @@ The join works in the metric space of shingle sets under the Jaccard distance.
    group and need no comparison among themselves.  For the rest, the triangle
    inequality says which members can be near: those whose distance to the
    centre differs by no more than the limit.  Only these windows are compared.
-   Regions that are still large are split by further layers and joined again.
+   Regions that are still large are split once more where that saves work, and
+   compared in blocks of members against blocks.
 
 Every reported link is verified on the whole sets.
 """
@@ -42,7 +43,7 @@ REGION_ROWS = 2000
 LEAST_CELLS = 133
 #: Rows of the bit map that picks documents before their texts are shuffled, 64 bits each.
 MAP_ROWS = 1 << 19
-_MEMBER = ["region", "layer", "id", "component", "far", "cells"]
+_MEMBER = ["region", "layer", "second", "block", "id", "component", "far", "cells"]
 _FACTORS = (mix(np.arange(1, LAYERS * CROSSED + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (mix(np.arange(1, LAYERS * CROSSED + 1, dtype=np.uint64) << np.uint64(20)) >> np.uint64(32)).astype(np.uint32)
 
@@ -114,17 +115,25 @@ def _window_pairs(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Places of the pairs of a region that may link: in different groups so far, near enough in distance to the centre, and alike in their cells.
 
     ``rows`` are in order of distance.  A pair that shares several regions is
-    returned for the one of its first layer only.
+    returned for the one of its first layer only, and below a region that was
+    split for its second layer.  If the rows are of two blocks, only pairs
+    across them are returned.
     """
     far, group = rows["far"].to_numpy(), rows["component"].to_numpy()
-    cells, layer = np.frombuffer(b"".join(rows["cells"]), "<u2").reshape(len(rows), -1), rows["layer"].iloc[0]
+    cells, block = np.frombuffer(b"".join(rows["cells"]), "<u2").reshape(len(rows), -1), rows["block"].to_numpy()
+    layer, second, whole = rows["layer"].iloc[0], rows["second"].iloc[0], (block == block[0]).all()
     last = np.searchsorted(far, far + (1 - SIMILARITY / 100) + 1e-9, side="right")
     found = []
     for i in range(len(rows) - 1):
         near = slice(i + 1, last[i])
         same = cells[near] == cells[i]
-        hit = np.flatnonzero((group[near] != group[i]) & (same.sum(axis=1) >= LEAST_CELLS))
-        hit = hit[same[hit].reshape(len(hit), LAYERS, CROSSED).all(axis=2).argmax(axis=1) == layer] + i + 1
+        hit = np.flatnonzero((group[near] != group[i]) & (whole | (block[near] != block[i])) & (same.sum(axis=1) >= LEAST_CELLS))
+        shared = same[hit].reshape(len(hit), LAYERS, CROSSED).all(axis=2)
+        here = shared.argmax(axis=1) == layer
+        if second >= 0:
+            shared[:, layer] = False
+            here &= shared.argmax(axis=1) == second
+        hit = hit[here] + i + 1
         found.append(np.c_[np.full(len(hit), i), hit])
     return tuple(np.concatenate(found or [np.empty((0, 2), np.int64)]).T)
 
@@ -153,6 +162,35 @@ def _subregions(rows: DataFrame, name: str, seed) -> DataFrame:
     return rows.select("*", F.posexplode(layers).alias("next_layer", name))
 
 
+def _dealt(members: DataFrame) -> DataFrame:
+    """Deal the ``members`` of each region into parts of about ``REGION_ROWS`` at most; any two that may link meet in one.
+
+    A pair is looked for in the region of its first common layer, so a large
+    region can be split by the later layers.  Pairs within the limit have no
+    second common layer with a chance below two in a hundred million.  A region
+    is split if that leaves less than half of its pairs to compare; members that
+    are much alike would only meet more often.  What is still large is cut into
+    blocks, and every two blocks make a part.
+    """
+    size = [F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y")]
+    sizes = stored(members.groupBy("region").agg(*size).filter("x <> y").select("region", "n"), "join-sizes")
+    sized = members.withColumn("second", F.lit(-1)).join(sizes, "region")
+    small = sized.filter(F.col("n") <= REGION_ROWS).withColumn("block", F.lit(0).cast("long")).select(_MEMBER)
+    if sizes.filter(F.col("n") > REGION_ROWS).isEmpty():
+        return small
+    large = stored(sized.filter(F.col("n") > REGION_ROWS), "join-large")
+    parts = _subregions(large.drop("n", "second"), "part", "region").filter("next_layer > layer").withColumnRenamed("next_layer", "second")
+    part_sizes = stored(parts.groupBy("region", "part").agg(*size).filter("x <> y").select("region", "part", "n"), "join-sizes")
+    pairs = part_sizes.groupBy("region").agg(F.sum(F.col("n").cast("double") * F.col("n")).alias("pairs"))
+    split = sizes.filter(F.col("n") > REGION_ROWS).join(pairs, "region", "left").filter("coalesce(pairs, 0) < 0.5 * n * n").select("region")
+    split = stored(split, "join-split")
+    divided = parts.join(split, "region", "left_semi").join(part_sizes, ["region", "part"]).drop("region").withColumnRenamed("part", "region")
+    rest = large.join(split, "region", "left_anti").unionByName(divided)
+    blocks = F.when(F.col("n") > REGION_ROWS, F.ceil(2 * F.col("n") / REGION_ROWS)).otherwise(F.lit(1).cast("long"))
+    rest = rest.withColumn("blocks", blocks).withColumn("block", F.expr("pmod(xxhash64(id), blocks)")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    return small.union(rest.withColumn("region", F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other"))).select(_MEMBER))
+
+
 def groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id``: one row per row of ``docs (doc_id, text)``.
 
@@ -183,18 +221,8 @@ def groups(docs: DataFrame) -> DataFrame:
     nearest = inside.filter("component <> home").groupBy("region").agg(F.min("far").alias("nearest"))
     left = inside.join(nearest, "region").filter(f"component <> home or far >= nearest - {1 - SIMILARITY / 100} - 1e-9")
     left = left.select("region", "layer", "id", "component", "far").join(sets.select("id", "cells"), "id")
-    open_members = None
-    for _ in range(LAYERS):
-        left = stored(left, "join-windows")
-        sizes = left.groupBy("region").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("region", "n")
-        sized = left.join(sizes, "region")
-        part = sized.filter(F.col("n") <= REGION_ROWS).groupBy("region").applyInPandas(_with_partners, "region long, layer int, id long, component long, far double, cells binary")
-        open_members = part if open_members is None else open_members.union(part)
-        large = sized.filter(F.col("n") > REGION_ROWS).drop("n")
-        if large.isEmpty():
-            break
-        left = _subregions(large, "next", "region").drop("region", "next_layer").withColumnRenamed("next", "region")
-    open_members = stored(open_members, "join-partners")
+    near = _dealt(stored(left, "join-windows")).groupBy("region").applyInPandas(_with_partners, "region long, layer int, second int, block long, id long, component long, far double, cells binary")
+    open_members = stored(near, "join-partners")
     texts = _texts(docs, open_members.select(F.col("id").alias("doc_id"))).withColumnRenamed("doc_id", "id")
     more = stored(open_members.join(texts, "id").groupBy("region").applyInPandas(_window_links, "a long, b long"), "join-links")
     found = components(links.union(more)).withColumnRenamed("node", "id")
