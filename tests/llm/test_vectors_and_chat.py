@@ -47,6 +47,15 @@ def test_links_equal_brute_force(spark):
     assert near_vectors.link(frame.limit(0)).count() == 0
 
 
+def test_groups_longer_than_windows_keep_all_links(spark):
+    rng = np.random.default_rng(6)
+    x = np.repeat(rng.standard_normal((2, 8)), 2000, axis=0)
+    x[2000:] += 0.01 * rng.standard_normal((2000, 8))
+    frame = spark.createDataFrame([(i, v.tolist(), i // 2000) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = {(r.n_links, r.component_id) for r in near_vectors.link(frame).collect()}
+    assert found == {(1999, 0), (1999, 2000)}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -15,6 +15,8 @@ COSINE = 0.98
 PASSES = 8
 BITS = 32
 WINDOW = 512
+#: Vectors on the same sides of at least so many planes make a run.
+LEAST_PLANES = 8
 
 
 def _orders(batches):
@@ -32,8 +34,9 @@ def _orders(batches):
 def _links(rows: pd.DataFrame) -> pd.DataFrame:
     """Links of a window's own vectors with each other and with the window before, leaving out pairs that an earlier pass compared.
 
-    Returns for each linked vector its number of links and the smallest vector
-    that it reaches by them.
+    For two windows further apart, which hold parts of one run, only links
+    across them are returned.  Returns for each linked vector its number of
+    links, copies included, and the smallest vector that it reaches by them.
     """
     rows = rows.sort_values("own", ascending=False, ignore_index=True)
     own, turn = int(rows["own"].sum()), int(rows["turn"].iloc[0])
@@ -43,18 +46,18 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
         x[i, : len(vector)] = vector
     x /= np.abs(x).max(axis=1, keepdims=True)
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    windows = np.stack(rows["windows"].to_numpy())
+    windows, runs, copies = np.stack(rows["windows"].to_numpy()), np.stack(rows["runs"].to_numpy()), rows["copies"].to_numpy()
     a, b = np.nonzero(x[:own] @ x.T >= COSINE)
-    new = (a < b) & (kind[a] == kind[b])
+    new = (a < b) & (kind[a] == kind[b]) & ((b >= own) | (rows["at"].iloc[0] - rows["before"].iloc[0] == 1))
     a, b = a[new], b[new]
-    new = ~(np.abs(windows[a, :turn] - windows[b, :turn]) <= 1).any(axis=1)
+    new = ~((np.abs(windows[a, :turn] - windows[b, :turn]) <= 1) | (runs[a, :turn] == runs[b, :turn])).any(axis=1)
     a, b = a[new], b[new]
     least, before = ids.copy(), None
     while before is None or (least != before).any():
         before = least.copy()
         np.minimum.at(least, a, before[b])
         np.minimum.at(least, b, before[a])
-    n = np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
+    n = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
     return pd.DataFrame({"vec_id": ids, "n": n, "least": least})[n > 0]
 
 
@@ -62,10 +65,12 @@ def link(vectors: DataFrame) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``vectors (vec_id, embedding, label)``.
 
     Vectors of equal label and length link when their cosine is at least 0.98.
-    Each pass orders them by which sides of random planes they lie on, so that
-    similar ones come close, and compares each with its window of 512 and the
-    window before.  Eight passes with different planes together find nearly all
-    links; tests measure the recall.  Links are counted where they are found,
+    Equal vectors are joined first, and one stands for them.  Each pass orders
+    these by which sides of random planes they lie on, so that similar ones come
+    close, and compares each with its window of 512 and the window before.  Those
+    on the same sides of the first planes are a run; a run over more windows is
+    compared whole, each window with each.  Eight passes with different planes
+    together find nearly all links; tests measure the recall.  Links are counted where they are found,
     once each, and only one link per vector and window is passed on, so a large
     group of copies costs no more rows than others.
 
@@ -75,18 +80,33 @@ def link(vectors: DataFrame) -> DataFrame:
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding", "label")
     able = finite(vectors).filter("label is not null and exists(embedding, x -> x <> 0)").dropDuplicates(["vec_id"])
-    able = stored(able.withColumn("size", F.size("embedding")), "vectors")
-    keys = able.select("vec_id", "size", "embedding").mapInPandas(_orders, "vec_id long, keys array<long>")
-    keys = keys.join(able.select("vec_id", "size", "label"), "vec_id").select("vec_id", "size", "label", F.posexplode("keys").alias("turn", "key"))
+    same = ["label", "size", "print_a", "print_b"]
+    prints = {f"print_{c}": F.xxhash64(F.lit(c), "embedding") for c in "ab"}
+    able = stored(able.withColumns({"size": F.size("embedding"), **prints}), "vectors")
+    copies = stored(able.groupBy(same).agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vector-copies")
+    single = stored(able.select("vec_id", "size", "label", "embedding").join(copies.select("vec_id", "copies"), "vec_id"), "vectors")
+    # So many planes that unrelated vectors make no run longer than a window.
+    planes = min(BITS, max(LEAST_PLANES, (single.count() // WINDOW).bit_length()))
+    keys = single.select("vec_id", "size", "embedding").mapInPandas(_orders, "vec_id long, keys array<long>")
+    keys = keys.join(single.select("vec_id", "size", "label"), "vec_id").select("vec_id", "size", "label", F.posexplode("keys").alias("turn", "key"))
     placed = dense_number(keys, [F.col(c) for c in ("turn", "label", "size", "key", "vec_id")])
-    windows = placed.groupBy("vec_id").agg(F.sort_array(F.collect_list(F.struct("turn", F.floor(F.col("seq") / WINDOW).alias("w")))).alias("placed"))
-    rows = able.join(windows.select("vec_id", F.col("placed.w").alias("windows")), "vec_id")
-    rows = rows.select("*", F.posexplode("windows").alias("turn", "at")).withColumn("own", F.explode(F.array(F.lit(True), F.lit(False))))
-    rows = rows.withColumn("at", F.when(F.col("own"), F.col("at")).otherwise(F.col("at") + 1))
-    found = stored(rows.groupBy("turn", "at").applyInPandas(_links, "vec_id long, n long, least long"), "vector-links")
+    placed = placed.withColumns({"w": F.floor(F.col("seq") / WINDOW), "run": F.shiftright("key", BITS - planes)})
+    run = ["turn", "label", "size", "run"]
+    long_runs = placed.groupBy(run).agg(F.min("w").alias("first"), F.max("w").alias("last")).filter("last - first > 1")
+    placed = placed.join(long_runs, run, "left")
+    windows = placed.groupBy("vec_id").agg(F.sort_array(F.collect_list(F.struct("turn", "w", "run", "first", "last"))).alias("placed"))
+    rows = single.join(windows.select("vec_id", "placed", F.col("placed.w").alias("windows"), F.col("placed.run").alias("runs")), "vec_id")
+    rows = rows.select("*", F.explode("placed").alias("p")).drop("placed").select("*", "p.*").drop("p", "run")
+    beside = "array(named_struct('at', w, 'before', w - 1, 'own', true), named_struct('at', w + 1, 'before', w, 'own', false))"
+    apart = "transform(filter(sequence(first, last), u -> abs(u - w) > 1), u -> named_struct('at', greatest(u, w), 'before', least(u, w), 'own', u < w))"
+    rows = rows.withColumn("task", F.explode(F.expr(f"if(first is null, {beside}, concat({beside}, {apart}))"))).select("*", "task.*").drop("task", "w", "first", "last")
+    found = stored(rows.groupBy("turn", "at", "before").applyInPandas(_links, "vec_id long, n long, least long"), "vector-links")
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n"))
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("least").alias("b"))).toDF("vec_id", "component")
-    out = vectors.select("vec_id").join(counts, "vec_id", "left").join(groups, "vec_id", "left")
+    known = copies.join(counts, "vec_id", "left").join(groups, "vec_id", "left")
+    known = known.select(*same, (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "vec_id").alias("component"))
+    known = able.select("vec_id", *same).join(known, same).select("vec_id", "n", "component")
+    out = vectors.select("vec_id").join(known, "vec_id", "left")
     out = out.select("vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
     return out.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
