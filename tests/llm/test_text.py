@@ -185,3 +185,9 @@ def test_licences(spark):
     found = licenses.scan(docs(spark, [text, None, "", "plain"])).orderBy("paragraph").collect()
     assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(0, 1, "apache-2.0"), (0, 2, "unknown"), (0, 3, "mit")]
     assert all(re.search(licenses.MENTIONS, text) for _, text in licenses.notices()[: -len(licenses.OTHER)])
+
+
+def test_licences_named_without_the_word(spark):
+    texts = ["CC BY 4.0", "GPL-3.0-or-later", "Text available under CC BY-SA 4.0.", "The shop opens at nine or later."]
+    found = licenses.scan(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.family) for r in found] == [(0, "cc-by"), (1, "gpl"), (2, "cc-by-sa")]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, StringIndexer, VectorAssembler
@@ -13,7 +15,7 @@ UNKNOWN = "unknown"
 FEATURES = 1 << 11
 #: The share of a template's word pairs that a paragraph must hold.
 OVERLAP = 0.5
-#: Paragraphs without any of these words can't match a template, so they are not classified.
+#: Paragraphs with any of these words are reported even if they state no known licence.
 MENTIONS = r"(?i)licen[cs]|copyright|public domain|warrant|permission|redistribut|creative commons|spdx"
 
 #: Usual notices of each family; a blank line separates notices.
@@ -100,6 +102,21 @@ def notices() -> list[tuple[str, str]]:
     return known + [(UNKNOWN, text) for text in OTHER]
 
 
+def candidates() -> str:
+    """A pattern found in every paragraph that mentions a licence or can match a template.
+
+    It holds the longest word pairs of each template, just more than half of
+    them, so a paragraph with half of a template's pairs has one of these.
+    """
+    chosen = set()
+    for family, text in notices():
+        if family != UNKNOWN:
+            words = re.findall(r"[^\W_]+", text.lower())
+            pairs = sorted({*zip(words, words[1:])}, key=lambda pair: (-len("".join(pair)), pair))
+            chosen.update(pairs[: len(pairs) // 2 + 1])
+    return rf"{MENTIONS}|\b(?:{'|'.join(rf'{a}[\W_]+{b}' for a, b in sorted(chosen))})"
+
+
 def _grams() -> list:
     return [
         RegexTokenizer(inputCol="paragraph_text", outputCol="paragraph_words", pattern=r"[^\p{L}\p{N}]+"),
@@ -148,7 +165,7 @@ def _template_pairs(spark: SparkSession) -> Column:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """``doc_id, paragraph, family, chance, overlap, text``: every paragraph of ``docs`` that mentions a licence or rights.
+    """``doc_id, paragraph, family, chance, overlap, text``: every paragraph of ``docs`` that states a known licence or mentions a licence or rights.
 
     Paragraphs are lines, counted from 0.  ``family`` is the predicted licence
     if its ``chance`` is high enough and the paragraph holds at least half of
@@ -159,14 +176,16 @@ def scan(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     model, least = train(spark)
     lines = F.transform(F.split("text", r"\r?\n|\r"), lambda line, i: F.struct(i.alias("paragraph"), line.alias("line")))
-    mentions = F.filter(lines, lambda p: F.rlike(p["line"], F.lit(MENTIONS)))
-    rows = docs.select("doc_id", "text").filter(F.rlike("text", F.lit(MENTIONS))).select("doc_id", F.explode(mentions).alias("p"))
+    pattern = F.lit(candidates())
+    mentions = F.filter(lines, lambda p: F.rlike(p["line"], pattern))
+    rows = docs.select("doc_id", "text").filter(F.rlike("text", pattern)).select("doc_id", F.explode(mentions).alias("p"))
     rows = rows.select("doc_id", "p.paragraph", F.col("p.line").alias("paragraph_text"), F.lit(UNKNOWN).alias("family"))
     guessed = _chosen(model, model.transform(rows))
     shared = F.transform(F.element_at(_template_pairs(spark), F.col("guess")), lambda t: F.size(F.array_intersect(t, "paragraph_pairs")) / F.size(F.array_distinct(t)))
     guessed = guessed.withColumn("overlap", F.array_max(shared))
     family = F.when((F.col("chance") >= least) & (F.col("overlap") >= OVERLAP), F.col("guess")).otherwise(F.lit(UNKNOWN))
-    return guessed.select("doc_id", "paragraph", family.alias("family"), "chance", "overlap", F.col("paragraph_text").alias("text"))
+    found = guessed.select("doc_id", "paragraph", family.alias("family"), "chance", "overlap", F.col("paragraph_text").alias("text"))
+    return found.filter((F.col("family") != UNKNOWN) | F.rlike("text", F.lit(MENTIONS)))
 
 
 def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
