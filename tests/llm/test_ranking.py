@@ -65,3 +65,14 @@ def test_large_weights_are_split_exactly():
     parts = [*ranking.exact_parts(weights)]
     assert len(parts) > 1 and all(p.sum(axis=1).max() * ranking.MOST_IMPACT < 2**53 for p in parts)
     assert (sum(p.astype(np.int64) for p in parts) == weights).all()
+
+
+def test_tiles_hold_every_item_once(monkeypatch):
+    monkeypatch.setattr(ranking, "TILE_CELLS", 6)
+    items = [Counter("aab"), Counter("bcd"), Counter(), Counter("defghij"), Counter("a")]
+    number = {t: i for i, t in enumerate("abcdefghij")}
+    found = [Counter() for _ in items]
+    for run, terms, says in ranking.tiles(items, number):
+        for item, row in zip(found[run], says):
+            item.update({"abcdefghij"[t]: int(n) for t, n in zip(terms, row) if n})
+    assert found == items
