@@ -35,7 +35,7 @@ def test_last_arrival_wins(spark, tmp_path, batch_size):
     def wave(products):
         cleanse_both(spark, store, log, products, batch_size)
         for feed in (STATUS, PRODUCTS):
-            run_curate(feed, store.read(f"cln_{feed.short}"), store, log, batch_size=batch_size, as_of=stamp())
+            run_curate(feed, None, store, log, batch_size=batch_size, as_of=stamp())
         return lines(store.read("shipment_product"), store.read("shipment"))
 
     found = wave(PRODUCTS_WAVE_1)

@@ -212,7 +212,9 @@ def latest_products(cln_products: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def product_rows(cln_products_batch: DataFrame) -> DataFrame:
-    """Product rows a batch defines for its shipments, with trailing-run lineage.
+    """Product rows a batch defines for its shipments, with trailing-run lineage; one row per key.
+
+    Should products of two shipments have the same key, the later event wins it.
 
     For each product of a shipment's latest event L, the lineage is the
     union of the file lists of L and of each directly preceding event that
@@ -243,7 +245,7 @@ def product_rows(cln_products_batch: DataFrame) -> DataFrame:
         .groupBy("shipment_uuid", "product_id")
         .agg(F.collect_set("_path").alias("_paths"))
     )
-    return (
+    rows = (
         lines.join(gaps, ["shipment_uuid", "product_id"], "left")
         .join(run, ["shipment_uuid", "product_id"], "left")
         .select(
@@ -259,18 +261,23 @@ def product_rows(cln_products_batch: DataFrame) -> DataFrame:
             F.col("_gap").isNull().alias("covers_batch"),
         )
     )
+    others = F.struct(*[c for c in rows.columns if c != "shipment_product_uuid"])
+    return rows.groupBy("shipment_product_uuid").agg(F.max_by(others, F.struct("meta_raw_offset_id", "product_id")).alias("w")).select("shipment_product_uuid", "w.*")
 
 
 def merge_products(stored: DataFrame | None, cln_products_batch: DataFrame, as_of: Column) -> DataFrame:
-    """Upsert product rows and drop orphans of the shipments the batch touched.
+    """Upsert product rows and drop orphans of the shipments the batch touched."""
+    return replace_products(stored, product_rows(cln_products_batch), cln_products_batch.select("shipment_uuid").distinct(), as_of)
+
+
+def replace_products(stored: DataFrame | None, new: DataFrame, touched: DataFrame, as_of: Column) -> DataFrame:
+    """Put ``new`` rows (see ``product_rows``) in place of all stored rows of the ``touched`` shipments and of the same keys.
 
     A touched shipment's rows become exactly the products of its latest
     event; stored lineage and insert time carry over only for a product
     whose trailing run covers every batch event of its shipment.  Rows of
-    untouched shipments are unchanged.
+    untouched shipments are unchanged, unless a new row takes over their key.
     """
-    new = product_rows(cln_products_batch)
-    touched = cln_products_batch.select("shipment_uuid").distinct()
     if stored is None:
         return new.withColumns({"meta_insert_tmst": as_of, "meta_update_tmst": as_of}).select(*PRODUCT_STORED)
     s = stored.select("shipment_product_uuid", F.col("meta_source_file_path_lst").alias("s_lst"), F.col("meta_insert_tmst").alias("s_ins"))
@@ -285,7 +292,7 @@ def merge_products(stored: DataFrame | None, cln_products_batch: DataFrame, as_o
             "meta_update_tmst": as_of,
         }
     )
-    untouched = stored.join(touched, "shipment_uuid", "left_anti")
+    untouched = stored.join(touched, "shipment_uuid", "left_anti").join(new.select("shipment_product_uuid"), "shipment_product_uuid", "left_anti")
     return untouched.select(*PRODUCT_STORED).unionByName(upserted.select(*PRODUCT_STORED))
 
 

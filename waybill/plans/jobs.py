@@ -1,13 +1,13 @@
 """Cleanse and curate jobs: resume from the ledger, process offset batches, log each batch.
 
 A job reads its mark (the highest offset its successful batches reached),
-takes the pending rows above it in offset order, cuts them into batches,
-merges each batch into its stored tables and appends one ledger row after
-the tables are written.  The run ends with an empty batch (cleanse logs
-``to = from``, curate logs ``to = NULL``).  A failing batch is recorded as
-``failed`` with its error and the exception is raised again; the next run
-resumes after the last successful batch, and because every merge is
-idempotent a batch whose tables were written but not logged is harmless.
+takes the pending rows above it in offset order, cuts them into batches and
+merges each batch into the parts of its tables that hold the batch's keys.  One
+ledger row then publishes all of the batch's tables at once (see ``store``).
+The run ends with an empty batch (cleanse logs ``to = from``, curate logs
+``to = NULL``).  A failing batch is recorded as ``failed`` with its error, its
+writes stay invisible, and the exception is raised again; the next run
+resumes after the last successful batch.
 
 Batch boundaries come from one distributed numbering of the pending rows,
 so no batch has to search for its successor, and only the boundary list
@@ -30,6 +30,7 @@ from waybill.operators import ingest as I
 from waybill.operators.cleanse import merge_cleansed
 from waybill.operators.sequence import dense_number
 from waybill.plans.store import Ledger, TableStore
+from waybill.session import checkpoint_root
 from waybill.sources.tables import QUARANTINE, RAW
 
 
@@ -109,6 +110,73 @@ def _ledger_row(run_id, batch, job, status, start_mark, started, rows_written=No
     }
 
 
+def _parts(rows: DataFrame, *columns: Column) -> list[set[int]]:
+    """For each column the distinct parts that the rows touch; a list is as short as the table has parts."""
+    found = rows.agg(*[F.collect_set(c).alias(str(i)) for i, c in enumerate(columns)]).first()
+    return [set(parts) for parts in found]
+
+
+def cleanse_batch(feed: Feed, store: TableStore, rows: DataFrame, stamp: Column, after: int = 0, table: str | None = None) -> int:
+    """Merge raw rows with offsets above ``after`` into the cleansed table; returns how many events they touched.
+
+    The caller publishes the result with ``store.commit``.
+    """
+    table = table or f"cln_{feed.short}"
+    touched = _parts(rows, store.part(table, "event_id"))[0]
+    new = F.element_at("raw_offset_id_lst", 1) > after
+    return store.update(table, "event_id", touched, lambda stored: merge_cleansed(stored, rows, feed, stamp), new)
+
+
+def curate_batch(feed: Feed, store: TableStore, rows: DataFrame, stamp: Column, after: int = 0) -> int:
+    """Merge cleansed rows of ``feed`` with offsets above ``after`` into the header table and the feed's child table.
+
+    Returns how many header and child rows were written.  The caller publishes
+    both tables with ``store.commit``.  All rows of a shipment lie in one part of
+    each table.  Two shipments can share a product key (their ids and product ids joined
+    give the same text); for these the key column of the other parts is searched too.
+    """
+    child = "shipment_status" if feed.name == STATUS.name else "shipment_product"
+    headers, children = _parts(rows, store.part("shipment", "shipment_uuid"), store.part(child, "shipment_uuid"))
+    won = (F.col("winner_event_type") == feed.name) & (F.col("winner_offset_id") > after)
+    written = store.update("shipment", "shipment_uuid", headers, lambda stored: arrival.merge_header(stored, rows, stamp), won)
+    new = F.col("meta_raw_offset_id") > after
+    if feed.name == STATUS.name:
+        return written + store.update(child, "shipment_uuid", children, lambda stored: arrival.merge_status(stored, rows, stamp), new)
+    lines = arrival.product_rows(rows)
+    versions = store.current().get(child, [])
+    others = store.read_parts(child, versions, set(range(len(versions))) - children)
+    if others is not None:
+        lines = lines.checkpoint()
+        taken = others.select("shipment_product_uuid", "shipment_uuid").join(lines.select("shipment_product_uuid"), "shipment_product_uuid", "left_semi")
+        children |= _parts(taken, store.part(child, "shipment_uuid"))[0]
+    touched = rows.select("shipment_uuid").distinct()
+    return written + store.update(child, "shipment_uuid", children, lambda stored: arrival.replace_products(stored, lines, touched, stamp), new)
+
+
+def _run(job: str, rows: DataFrame | None, offset: str, store: TableStore, ledger: Ledger, batch_size: int | None, as_of: Column | None, on_batch, apply) -> tuple[int, int, int, int]:
+    """Apply ``rows`` above the job's mark batch by batch; returns run id, first mark, last offset and batch count."""
+    checkpoint_root(store.spark)
+    run_id, mark = ledger.next_run_id(), ledger.resume_offset(job)
+    last, done = mark, 0
+    if rows is None:
+        return run_id, mark, last, done
+    sliced, batches = plan_batches(rows.filter(F.col(offset) > F.lit(mark)), offset, mark, batch_size)
+    for batch in batches:
+        started = _now()
+        try:
+            if on_batch is not None:
+                on_batch(job, batch)
+            part = sliced.filter(F.col("_batch") == batch.batch_id).drop("_batch")
+            written = apply(part, as_of if as_of is not None else F.lit(started), batch.from_exclusive)
+        except Exception as exc:
+            store.discard()
+            ledger.append([_ledger_row(run_id, batch, job, "failed", mark, started, error=str(exc), to=batch.to_inclusive)])
+            raise
+        store.commit(ledger, _ledger_row(run_id, batch, job, "success", mark, started, rows_written=written, to=batch.to_inclusive))
+        last, done = batch.to_inclusive, done + 1
+    return run_id, mark, last, done
+
+
 def run_cleanse(
     feed: Feed,
     raw: DataFrame,
@@ -127,55 +195,20 @@ def run_cleanse(
     treated like a failure of the batch.
     """
     job = feed.job_name("cleanse", env)
-    table = table or f"cln_{feed.short}"
-    run_id = ledger.next_run_id()
-    mark = ledger.resume_offset(job)
-    pending = raw.filter(F.col("offset_id") > F.lit(mark))
-    sliced, batches = plan_batches(pending, "offset_id", mark, batch_size)
-    last, done = mark, 0
-    for batch in batches:
-        started = _now()
-        try:
-            if on_batch is not None:
-                on_batch(job, batch)
-            rows = sliced.filter(F.col("_batch") == batch.batch_id).drop("_batch")
-            stamp = as_of if as_of is not None else F.lit(started)
-            merged = merge_cleansed(store.read(table), rows, feed, stamp)
-            written = store.write(table, merged)
-            touched = rows.select("event_id").distinct().count()
-        except Exception as exc:
-            ledger.append([_ledger_row(run_id, batch, job, "failed", mark, started, error=str(exc), to=batch.to_inclusive)])
-            raise
-        ledger.append([_ledger_row(run_id, batch, job, "success", mark, started, rows_written=touched, to=batch.to_inclusive)])
-        last, done = batch.to_inclusive, done + 1
-        del written
-    final = Batch(done + 1, last, last, 0)
-    ledger.append([_ledger_row(run_id, final, job, "success", mark, _now(), rows_written=0, to=last)])
+    merge = lambda rows, stamp, after: cleanse_batch(feed, store, rows, stamp, after, table)
+    run_id, mark, last, done = _run(job, raw, "offset_id", store, ledger, batch_size, as_of, on_batch, merge)
+    ledger.append([_ledger_row(run_id, Batch(done + 1, last, last, 0), job, "success", mark, _now(), rows_written=0, to=last)])
     return done
 
 
-def curate_batch(feed: Feed, store: TableStore, rows: DataFrame, stamp: Column) -> int:
-    """Apply one batch of cleansed rows of ``feed`` to the arrival-policy tables.
-
-    Returns the rows written (header rows plus child rows of the batch).
-    """
-    header = arrival.merge_header(store.read("shipment"), rows, stamp)
-    written_header = rows.select("shipment_uuid").distinct().count()
-    store.write("shipment", header)
-    if feed.name == STATUS.name:
-        status = arrival.merge_status(store.read("shipment_status"), rows, stamp)
-        store.write("shipment_status", status)
-        children = arrival.status_rows(rows).select("shipment_status_uuid").distinct().count()
-    else:
-        products = arrival.merge_products(store.read("shipment_product"), rows, stamp)
-        store.write("shipment_product", products)
-        children = arrival.product_rows(rows).count()
-    return written_header + children
+def changed_events(feed: Feed, store: TableStore, ledger: Ledger, env: str = "dev") -> DataFrame | None:
+    """The cleansed rows that the feed's curate job has not seen, read from only those parts that changed since its last success."""
+    return store.changed(f"cln_{feed.short}", ledger.versions(feed.job_name("curate", env)))[1]
 
 
 def run_curate(
     feed: Feed,
-    cln: DataFrame,
+    cln: DataFrame | None,
     store: TableStore,
     ledger: Ledger,
     batch_size: int | None = None,
@@ -183,29 +216,18 @@ def run_curate(
     as_of: Column | None = None,
     on_batch=None,
 ) -> int:
-    """One arrival-policy curate run over cleansed rows above the job's mark (see ``run_cleanse``); returns the batch count."""
+    """One arrival-policy curate run over cleansed rows above the job's mark (see ``run_cleanse``); returns the batch count.
+
+    Without ``cln`` the rows come from the store's cleansed table, of which only
+    the parts that changed since the last run are read.
+    """
     job = feed.job_name("curate", env)
-    run_id = ledger.next_run_id()
-    mark = ledger.resume_offset(job)
-    pending = cln.filter(F.col("raw_offset_id") > F.lit(mark))
-    sliced, batches = plan_batches(pending, "raw_offset_id", mark, batch_size)
-    last, done = mark, 0
-    for batch in batches:
-        started = _now()
-        try:
-            if on_batch is not None:
-                on_batch(job, batch)
-            rows = sliced.filter(F.col("_batch") == batch.batch_id).drop("_batch")
-            stamp = as_of if as_of is not None else F.lit(started)
-            written = curate_batch(feed, store, rows, stamp)
-        except Exception as exc:
-            ledger.append([_ledger_row(run_id, batch, job, "failed", mark, started, error=str(exc), to=batch.to_inclusive)])
-            raise
-        ledger.append([_ledger_row(run_id, batch, job, "success", mark, started, rows_written=written, to=batch.to_inclusive)])
-        last, done = batch.to_inclusive, done + 1
-    final = Batch(done + 1, last, last, 0)
-    row = _ledger_row(run_id, final, job, "success", mark, _now(), rows_written=0, to=None)
-    ledger.append([row])
+    if cln is None:
+        cln = changed_events(feed, store, ledger, env)
+    merge = lambda rows, stamp, after: curate_batch(feed, store, rows, stamp, after)
+    run_id, mark, last, done = _run(job, cln, "raw_offset_id", store, ledger, batch_size, as_of, on_batch, merge)
+    # The closing row also notes which parts the run has seen.
+    store.commit(ledger, _ledger_row(run_id, Batch(done + 1, last, last, 0), job, "success", mark, _now(), rows_written=0, to=None))
     return done
 
 
