@@ -90,7 +90,7 @@ def test_newest_event_wins(spark, tmp_path):
 
     first = event_time.header(*staged(PRODUCTS_WAVE_1))
     assert headers(first) == {"desk": "desk-begun", "lamp": "lamp-done-again", "sofa": "sofa-stopped"}
-    stored = store.write("headers", first)
+    stored = store.write("headers", event_time.header_incremental(None, *staged(PRODUCTS_WAVE_1), stamp()))
 
     later = staged(PRODUCTS_WAVE_1 + PRODUCTS_WAVE_2)
     expected = {"desk": "desk-bolt-back", "lamp": "lamp-emptied", "sofa": "sofa-stopped"}
@@ -98,7 +98,7 @@ def test_newest_event_wins(spark, tmp_path):
     second = store.write("headers", event_time.header_incremental(stored, *later))
     assert headers(second) == expected
     again = event_time.header_incremental(second, *later)
-    assert sorted(map(str, again.collect())) == sorted(map(str, second.select(*event_time.HEADER_COLUMNS).collect()))
+    assert sorted(map(str, again.collect())) == sorted(map(str, second.collect()))
 
     every_file = ["desk-bolt-back", "desk-list", "desk-list-late"]
     assert lines(event_time.product_model(later[1]), second) == {("desk", "gear"): (4, every_file), ("desk", "bolt"): (6, every_file), ("sofa", "cog"): (8, ["sofa-list-old"])}

@@ -42,7 +42,8 @@ def test_landing_folder_is_loaded_once(spark, tmp_path):
 
 
 def test_product_rows_merge_and_drop_unlisted_products(spark):
-    first = event_time.stage_products(cleanse(raw_frame(spark, PRODUCTS_WAVE_1, PRODUCTS.name), PRODUCTS, stamp()))
+    early = cleanse(raw_frame(spark, PRODUCTS_WAVE_1, PRODUCTS.name), PRODUCTS, stamp())
+    first = event_time.stage_incremental(None, early, 0, event_time.stage_products, ["shipment_uuid"])
     stored = event_time.product_model_incremental(None, first, 0)
     all_rows = cleanse(raw_frame(spark, PRODUCTS_WAVE_1 + PRODUCTS_WAVE_2[:2], PRODUCTS.name), PRODUCTS, stamp())
     staged = event_time.stage_incremental(first, all_rows, 26, event_time.stage_products, ["shipment_uuid"])
@@ -56,7 +57,8 @@ def test_product_rows_merge_and_drop_unlisted_products(spark):
 
 def test_status_rows_are_never_deleted(spark):
     rename = status("u20", "2026-02-06T10:00:00Z", "desk", "cancel") | {"event_name": "start"}
-    first = event_time.stage_status(cleanse(raw_frame(spark, STATUS_ROWS, STATUS.name), STATUS, stamp()))
+    early = cleanse(raw_frame(spark, STATUS_ROWS, STATUS.name), STATUS, stamp())
+    first = event_time.stage_incremental(None, early, 0, event_time.stage_status, ["shipment_uuid", "event_name"])
     stored = event_time.status_model_incremental(None, first, 0)
     all_rows = cleanse(raw_frame(spark, [*STATUS_ROWS, (40, "desk-renamed", rename)], STATUS.name), STATUS, stamp())
     staged = event_time.stage_incremental(first, all_rows, 17, event_time.stage_status, ["shipment_uuid", "event_name"])
@@ -64,6 +66,29 @@ def test_status_rows_are_never_deleted(spark):
     assert sorted((r.shipment_status, r.meta_raw_offset_id) for r in after) == [("cancel", 17), ("cancel", 40), ("complete", 15), ("start", 11), ("start", 12)]
 
 
+def test_models_keep_insert_times(spark):
+    """Three runs, the last without new events; made-up times tell which run wrote a row."""
+    runs_at = [F.lit(f"2026-03-0{day} 00:00:00").cast("timestamp") for day in (1, 2, 3)]
+    feeds = {STATUS: [STATUS_ROWS[:3], STATUS_ROWS, STATUS_ROWS], PRODUCTS: [PRODUCTS_WAVE_1, PRODUCTS_WAVE_1 + PRODUCTS_WAVE_2, PRODUCTS_WAVE_1 + PRODUCTS_WAVE_2]}
+    stages = {STATUS: (event_time.stage_status, ["shipment_uuid", "event_name"], (0, 14, 17)), PRODUCTS: (event_time.stage_products, ["shipment_uuid"], (0, 26, 34))}
+    staged, header, status_rows, product_rows = {STATUS: None, PRODUCTS: None}, None, None, None
+    for run, now in enumerate(runs_at):
+        for feed, (build, keys, marks) in stages.items():
+            cln = cleanse(raw_frame(spark, feeds[feed][run], feed.name), feed, stamp())
+            staged[feed] = event_time.stage_incremental(staged[feed], cln, marks[run], build, keys, now).checkpoint()
+        header = event_time.header_incremental(header, staged[STATUS], staged[PRODUCTS], now).checkpoint()
+        status_rows = event_time.status_model_incremental(status_rows, staged[STATUS], stages[STATUS][2][run], now).checkpoint()
+        product_rows = event_time.product_model_incremental(product_rows, staged[PRODUCTS], stages[PRODUCTS][2][run], now).checkpoint()
+
+    def days(frame, *names):
+        return {tuple(r)[:-2]: tuple(r)[-2:] for r in frame.select(*names, F.day("meta_insert_tmst"), F.day("meta_update_tmst")).collect()}
+
+    assert days(staged[PRODUCTS], "meta_root_business_key") == {("desk",): (1, 2), ("lamp",): (1, 2), ("sofa",): (2, 2)}
+    assert days(header, "shipment_business_id") == {("desk",): (1, 2), ("lamp",): (1, 2), ("sofa",): (2, 2)}
+    assert days(status_rows, "meta_raw_offset_id") == {(11,): (1, 1), (12,): (1, 1), (15,): (1, 2), (17,): (2, 2)}
+    assert days(product_rows, "product_id") == {("gear",): (1, 2), ("bolt",): (2, 2), ("cog",): (2, 2)}
+
+
 def test_header_history_follows_event_time(spark):
     def typed(event, kind):
         event["event_data"]["shipment_type"] = kind
