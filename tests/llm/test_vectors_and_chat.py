@@ -79,3 +79,12 @@ def test_chat_examples_read_back(spark):
         assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in own).encode()).hexdigest()
         assert r.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
         assert r.formatted_chars == sum(len(e.prefix + (e.target or "") + e.suffix) for e in examples if e.conv_id == r.conv_id)
+
+
+def test_long_conversation_fits_in_memory(spark):
+    turns = spark.range(4000).selectExpr("1L conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role", "repeat('made up. ', 111) text", "id example")
+    found = chat.digests(turns).first()
+    said = "made up. " * 111
+    assert (found.n_turns, found.loss_chars) == (4000, 2000 * len(said))
+    assert found.turns_sha256 == hashlib.sha256(f"user\n{said}\nassistant\n{said}\n".encode() * 2000).hexdigest()
+    assert chat.digests(turns.limit(0)).count() == chat.examples(turns.limit(0)).count() == 0

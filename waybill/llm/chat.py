@@ -28,36 +28,35 @@ def unescape(text: Column, escapes=ESCAPES) -> Column:
     return text
 
 
-def conversations(turns: DataFrame) -> DataFrame:
-    """``conv_id, examples``: each conversation's examples in order, as ``prefix``, ``target`` and ``suffix``.
+def _formatted(turns: DataFrame) -> DataFrame:
+    """``examples`` with a column ``last`` that marks each conversation's last example.
 
-    The text of an example is the three put together.  Only ``target``, the
-    reply of one assistant turn, is under the loss mask.  Turns after the last
-    reply form one more example without a target, so that no turn is lost.
-    Turns are ordered by number, then role and text, nulls first; null roles
-    and texts are empty.
+    Turns are dealt out before their text is put together, so a row holds one
+    conversation and one example of it, never all its examples.
     """
     said = F.sort_array(F.collect_list(F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))))
     grouped = turns.select("conv_id", "turn", "role", "text").groupBy("conv_id").agg(said.alias("said"))
-    written = F.transform("said", lambda t: F.struct((t.role == "assistant").alias("reply"), F.concat(F.lit(TURN), escape(t.role, ROLE_ESCAPES), F.lit(COLON)).alias("head"), escape(t.text).alias("text")))
+    last = F.size("said") - 1
+    written = F.transform("said", lambda t, i: F.struct(i.alias("before"), (t.role == "assistant").alias("reply"), (i == last).alias("last"), F.concat(F.lit(TURN), escape(t.role, ROLE_ESCAPES), F.lit(COLON)).alias("head"), escape(t.text).alias("text")))
     grouped = grouped.select("conv_id", written.alias("turns"))
     whole = F.transform("turns", lambda t: F.concat(t["head"], t["text"], F.lit(END)))
-    grouped = grouped.withColumn("whole", whole)
-
-    def example(t: Column, i: Column) -> Column:
-        before = F.array_join(F.slice("whole", F.lit(1), i), "")
-        last = i == F.size("turns") - 1
-        reply = F.struct(F.concat(before, t["head"]).alias("prefix"), t["text"].alias("target"), F.lit(END).alias("suffix"))
-        rest = F.struct(F.concat(before, F.element_at("whole", i + 1)).alias("prefix"), F.lit(None).cast("string").alias("target"), F.lit("").alias("suffix"))
-        return F.when(t["reply"], reply).when(last, rest)
-
-    examples = F.filter(F.transform("turns", example), lambda e: e.isNotNull())
-    return grouped.select("conv_id", examples.alias("examples"))
+    ends = F.filter("turns", lambda t: t["reply"] | t["last"])
+    rows = grouped.select("conv_id", whole.alias("whole"), F.posexplode(ends).alias("example", "t"))
+    prefix = F.concat(F.array_join(F.slice("whole", F.lit(1), F.col("t.before")), ""), F.when(F.col("t.reply"), F.col("t.head")).otherwise(F.element_at("whole", -1)))
+    target, suffix = F.when(F.col("t.reply"), F.col("t.text")), F.when(F.col("t.reply"), END).otherwise("")
+    return rows.select("conv_id", "example", prefix.alias("prefix"), target.alias("target"), suffix.alias("suffix"), F.col("t.last").alias("last"))
 
 
 def examples(turns: DataFrame) -> DataFrame:
-    """``conv_id, example, prefix, target, suffix``: one row for each training example."""
-    return conversations(turns).select("conv_id", F.posexplode("examples").alias("example", "e")).select("conv_id", "example", "e.*")
+    """``conv_id, example, prefix, target, suffix``: one row for each training example, numbered from 0.
+
+    The text of an example is the three put together.  Only ``target``, the
+    reply of one assistant turn, is under the loss mask.  Turns after the last
+    reply form one more example without a target, so that no turn is lost.
+    Turns are ordered by number, then role and text, nulls first; null roles
+    and texts are empty; repeated rows are repeated turns.  An empty table has no examples.
+    """
+    return _formatted(turns).drop("last")
 
 
 def digests(turns: DataFrame) -> DataFrame:
@@ -66,14 +65,15 @@ def digests(turns: DataFrame) -> DataFrame:
     ``turns_sha256`` covers role and text of every turn, each with a line feed
     after it, and ``loss_sha256`` all text under the loss mask.
     """
-    last = F.element_at("examples", -1)
-    text = F.concat(last["prefix"], F.coalesce(last["target"], F.lit("")), last["suffix"])
-    parts = F.filter(F.split(text, END), lambda p: p != "")
+    target = F.coalesce("target", F.lit(""))
+    text = F.when(F.col("last"), F.concat("prefix", target, "suffix"))
+    size = (F.length("prefix") + F.length(target) + F.length("suffix")).cast("long")
+    rows = _formatted(turns).select("conv_id", text.alias("text"), size.alias("size"), F.struct("example", unescape(target).alias("target")).alias("loss"))
+    found = rows.groupBy("conv_id").agg(F.max("text").alias("text"), F.sum("size").alias("formatted_chars"), F.sort_array(F.collect_list("loss")).alias("loss"))
+    parts = F.filter(F.split("text", END), lambda p: p != "")
     head = lambda p: F.substring_index(p, COLON, 1)
     read = lambda p: F.concat(unescape(F.substr(head(p), F.lit(len(TURN) + 1)), ROLE_ESCAPES), F.lit("\n"), unescape(F.substr(p, F.length(head(p)) + len(COLON) + 1)), F.lit("\n"))
-    loss = F.array_join(F.transform("examples", lambda e: unescape(F.coalesce(e["target"], F.lit("")))), "")
-    size = F.aggregate("examples", F.lit(0).cast("long"), lambda n, e: n + F.length(e["prefix"]) + F.coalesce(F.length(e["target"]), F.lit(0)) + F.length(e["suffix"]))
-    found = conversations(turns).select("conv_id", parts.alias("parts"), loss.alias("loss"), size.alias("formatted_chars"))
+    found = found.select("conv_id", parts.alias("parts"), F.array_join("loss.target", "").alias("loss"), "formatted_chars")
     return found.select(
         "conv_id",
         F.size("parts").cast("long").alias("n_turns"),
