@@ -13,7 +13,8 @@ from waybill.plans.common import cleansed, curated
 from waybill.plans.ingest import corrected_raw
 from waybill.plans.jobs import run_ingest
 from waybill.plans.store import TableStore
-from waybill.sources.tables import INGEST_RUNS, QUARANTINE, RAW, landing_files
+from waybill.sources.landing import landing_files
+from waybill.sources.tables import INGEST_RUNS, QUARANTINE, RAW
 
 
 def stamp():
@@ -24,21 +25,25 @@ def test_landing_folder_is_loaded_once(spark, tmp_path):
     folder = tmp_path / "shipment_status"
     (folder / "dt=2026-02-03").mkdir(parents=True)
     good = json.dumps(status("u10", "2026-02-03T08:15:00Z", "desk", "start"))
-    texts = {"dt=2026-02-03/a+b c.json": good, "dt=2026-02-03/empty.json": "", "50%25.JSON": good.replace("u10", "u11"), "broken, half.tmp": good[:40]}
+    texts = {"dt=2026-02-03/a+b c.json": good, "dt=2026-02-03/empty.json": "", "dt=2026-02-03/_x.json": good.replace("u10", "u12"), "dt=2026-02-03/.x.json": "?", "50%25.JSON": good.replace("u10", "u11"), "broken, half.tmp": good[:40]}
     for name, text in texts.items():
         (folder / name).write_text(text)
     files = landing_files(spark, str(folder))
-    assert {r.file_path: r.content for r in files.collect()} == {f"shipment_status/{n}": t for n, t in texts.items() if t}
+    assert {r.file_path: r.content for r in files.collect()} == {f"shipment_status/{n}": t for n, t in texts.items()}
 
     store, earlier = TableStore(spark, str(tmp_path / "store")), raw_frame(spark, STATUS_ROWS, STATUS.name)
     for _ in range(2):
         run_ingest(STATUS, files, store, earlier, stamp())
         loaded = store.appended("raw_status", RAW).orderBy("offset_id").collect()
-        assert [(r.offset_id, r.meta_source_file_path) for r in loaded] == [(18, "shipment_status/50%25.JSON"), (19, "shipment_status/dt=2026-02-03/a+b c.json")]
+        assert [(r.offset_id, r.meta_source_file_path) for r in loaded] == [
+            (18, "shipment_status/50%25.JSON"),
+            (19, "shipment_status/dt=2026-02-03/_x.json"),
+            (20, "shipment_status/dt=2026-02-03/a+b c.json"),
+        ]
         refused = store.appended("quarantine_status", QUARANTINE).collect()
-        assert sorted((r.file_path, r.error_message) for r in refused) == [("shipment_status/broken, half.tmp", "$:not_json")]
+        assert sorted((r.file_path, r.error_message) for r in refused) == [(f"shipment_status/{n}", "$:not_json") for n in ("broken, half.tmp", "dt=2026-02-03/.x.json", "dt=2026-02-03/empty.json")]
     counts = store.appended("ingest_runs", INGEST_RUNS).select("processed", "loaded", "quarantined", "skipped").collect()
-    assert sorted(map(tuple, counts)) == [(3, 0, 0, 3), (3, 2, 1, 0)]
+    assert sorted(map(tuple, counts)) == [(6, 0, 0, 6), (6, 3, 3, 0)]
 
 
 def test_product_rows_merge_and_drop_unlisted_products(spark):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LANDING = T.StructType(
@@ -94,20 +93,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def empty(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
-
-
-def landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below ``folder`` as landing rows; ``file_path`` begins with the folder's own name.
-
-    Spark leaves out empty files and those whose names begin with ``_`` or ``.``.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    root = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop_path)
-    above = len(root.getParent().toString().rstrip("/")) + 1
-    return files.select(
-        F.expr(f"substring(path, {above + 1})").alias("file_path"),
-        F.col("modificationTime").alias("modified_tmst"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").cast("string").alias("content"),
-    )
