@@ -70,8 +70,7 @@ def test_large_regions_are_compared_whole(spark, monkeypatch, own):
 
 def test_packing_round_trip(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = [None, "", " ", "a  b \n c", "don't <|endoftext|> stop", "x  y　z ", "tab\tand\x1cmore  ", "w" * 5000, sentence(1, 9000)]
+    texts = [None, "", " ", "a  b \n c", "don't <|endoftext|> stop<|endoftext|>", "<|endoftext|>\n<|endoftext|",  "x  y　z ", "tab\tand\x1cmore  ", "w" * 5000, sentence(1, 9000)]
     texts += [sentence(i, 10 + 37 * i % 900) for i in range(150)]
     rows = packing.pack(docs(spark, texts).coalesce(1)).collect()
     ids = {}
@@ -191,3 +190,13 @@ def test_licences_named_without_the_word(spark):
     texts = ["CC BY 4.0", "GPL-3.0-or-later", "Text available under CC BY-SA 4.0.", "The shop opens at nine or later."]
     found = licenses.scan(docs(spark, texts)).orderBy("doc_id").collect()
     assert [(r.doc_id, r.family) for r in found] == [(0, "cc-by"), (1, "gpl"), (2, "cc-by-sa")]
+
+
+def test_many_and_rare_languages_are_learned(spark, monkeypatch):
+    """Made-up languages, each with a word of its own; most rows are in the first one."""
+    monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 20)
+    words = ["".join(chr(97 + (i * k + k * k) % 26) for k in range(3, 12)) for i in range(26)] + [chr(0x4E00 + 7 * i) * 4 for i in range(124)]
+    rows = [(i, " ".join([words[i % 150 if i < 1200 else 0]] * 6), f"l{i % 150 if i < 1200 else 0:03}") for i in range(4000)]
+    found = language.languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len({r.lang_pred for r in found}) == 150
+    assert sum(r.lang_pred == rows[r.doc_id][2] for r in found) > 3950

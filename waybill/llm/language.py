@@ -6,13 +6,13 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.llm.words import mix, slices, word_spans
 
 BUCKETS = 1 << 15
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 5_000
 #: What a change of language costs between two words, in nats.
 SWITCH = 12.0
 #: The score of a word in a script that a language does not use.
@@ -88,7 +88,7 @@ def _paths(score: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     starts, sizes = bounds[:-1][order], sizes[order]
     longest = int(sizes[0]) if len(sizes) else 0
     running = np.searchsorted(-sizes, -np.arange(longest), side="left")
-    came_from = np.zeros(score.shape, np.int8)
+    came_from = np.zeros(score.shape, np.int16)
     own = np.arange(score.shape[1])
     best = np.zeros((len(starts), score.shape[1]))
     for t in range(longest):
@@ -99,7 +99,7 @@ def _paths(score: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         stay = now >= change[:, None]
         came_from[words] = np.where(stay, own, top[:, None])
         best[:n] = np.where(stay, now, change[:, None]) + score[words]
-    out = np.zeros(len(score), np.int8)
+    out = np.zeros(len(score), np.int16)
     lang = best.argmax(axis=1)
     for t in range(longest - 1, -1, -1):
         n = running[t]
@@ -159,11 +159,13 @@ def held_out() -> Column:
 def languages(docs: DataFrame) -> DataFrame:
     """Predictions for all ``docs (doc_id, text, lang)``, learned from labelled rows that are not held out.
 
-    Training reads at most ``TRAINING_DOCUMENTS`` documents, chosen by a hash
-    of their id; without labelled rows every prediction is ``und``.
+    Training reads at most ``TRAINING_DOCUMENTS`` documents of each language, chosen by a hash
+    of their id, so that rare languages are learned from large tables too.
+    Without labelled rows every prediction is ``und``; an empty table gives an empty result.
     """
     labelled = docs.filter(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = labelled.select("doc_id", "lang").withColumn("place", place).filter(F.col("place") <= TRAINING_DOCUMENTS).select("doc_id")
     model = fit(labelled.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi"))
     return predict(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")
 

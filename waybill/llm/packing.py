@@ -29,6 +29,8 @@ class Encoder:
     """
 
     REMEMBERED = 1_000_000
+    #: This text is a single token, the first id after the vocabulary.
+    MARK = "<|endoftext|>"
     #: Splits a text before the merges of the vocabulary apply.
     PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -37,12 +39,12 @@ class Encoder:
 
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.vocabulary = tiktoken.Encoding("packing", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.vocabulary = tiktoken.Encoding("packing", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={self.MARK: len(ranks)})
         self.line_feed = ranks[b"\n"]
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        return self.vocabulary.encode_to_numpy(text).astype("<u4").tobytes()
+        return self.vocabulary.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
         """Encode words after a blank, all at once with line feeds between them."""
@@ -50,7 +52,7 @@ class Encoder:
         for word in split:
             self.known[word] = self.encode(" " + word)
         whole = sorted(words - split)
-        ids = self.vocabulary.encode_to_numpy(" " + "\n ".join(whole) + "\n").astype("<u4")
+        ids = self.vocabulary.encode_to_numpy(" " + "\n ".join(whole) + "\n", allowed_special="all").astype("<u4")
         data, first = ids.tobytes(), 0
         for word, last in zip(whole, (4 * np.flatnonzero(ids == self.line_feed)).tolist()):
             self.known[word] = data[first:last]
