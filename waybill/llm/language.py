@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.words import mix, slices, word_spans
@@ -159,14 +159,14 @@ def held_out() -> Column:
 def languages(docs: DataFrame) -> DataFrame:
     """Predictions for all ``docs (doc_id, text, lang)``, learned from labelled rows that are not held out.
 
-    Training reads at most ``TRAINING_DOCUMENTS`` documents of each language, chosen by a hash
+    Training reads about ``TRAINING_DOCUMENTS`` documents of each language (all, if fewer), chosen by a hash
     of their id, so that rare languages are learned from large tables too.
     Without labelled rows every prediction is ``und``; an empty table gives an empty result.
     """
     labelled = docs.filter(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.select("doc_id", "lang").withColumn("place", place).filter(F.col("place") <= TRAINING_DOCUMENTS).select("doc_id")
-    model = fit(labelled.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi"))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) / float(1 << 31)
+    model = fit(labelled.join(F.broadcast(sizes), "lang").filter(share * F.col("n") < TRAINING_DOCUMENTS))
     return predict(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")
 
 
