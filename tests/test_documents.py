@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from waybill.feeds import STATUS
 from waybill.functions.json import canonical_text
 from waybill.functions.timestamps import rfc3339_to_timestamp
-from waybill.streaming.ingest import landing_file_stream
+from waybill.sources.landing import landing_stream
 
 
 def test_long_strings(spark):
@@ -34,7 +34,7 @@ def test_file_stream_keeps_names(spark, tmp_path):
     folder = tmp_path / "in" / STATUS.name / "dt=2026-03-01"
     folder.mkdir(parents=True)
     (folder / "x+y z.json").write_text("{}")
-    stream = landing_file_stream(spark, str(tmp_path / "in"), STATUS)
+    stream = landing_stream(spark, str(tmp_path / "in" / STATUS.name))
     query = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start(str(tmp_path / "out"))
     query.awaitTermination()
     found = {(r.file_path, r.size_bytes, r.content) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
