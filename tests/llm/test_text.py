@@ -192,6 +192,15 @@ def test_licences_named_without_the_word(spark):
     assert [(r.doc_id, r.family) for r in found] == [(0, "cc-by"), (1, "gpl"), (2, "cc-by-sa")]
 
 
+def test_wrapped_licences(spark):
+    mozilla = "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/."
+    lesser = "# This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU Lesser General Public\n# License as published by the Free Software Foundation; either\n# version 2.1 of the License, or (at your option) any later version."
+    texts = [mozilla, f"def first():\n    return 1\n{lesser}\ndef second():\n    return 2", f"A title\n\n{mozilla}\n\n{lesser}", "This Source Code Form is subject\n\nto the terms\n\nof the house"]
+    found = licenses.scan(docs(spark, texts)).filter("family <> 'unknown'").orderBy("doc_id", "paragraph").collect()
+    assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(0, 0, "mpl-2.0"), (1, 2, "lgpl"), (2, 2, "mpl-2.0"), (2, 6, "lgpl")]
+    assert licenses.scan(docs(spark, texts).limit(0)).count() == 0
+
+
 def test_many_and_rare_languages_are_learned(spark, monkeypatch):
     """Made-up languages, each with a word of its own; most rows are in the first one."""
     monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 20)

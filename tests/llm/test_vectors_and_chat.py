@@ -32,6 +32,13 @@ def test_nearest_equals_brute_force(spark):
     assert found == expected
 
 
+def test_bounds_rule_out_most_vectors():
+    rng = np.random.default_rng(8)
+    x = np.floor(256 * rng.standard_normal((2000, 4)) ** 3)
+    left = nearest.no_random_access(x[:50], x, np.eye(50, 2000, dtype=bool), 5)
+    assert sum(map(len, left)) < 50 * 2000 / 10
+
+
 def test_links_equal_brute_force(spark):
     x, rows, frame = vectors(spark)
     x = x / np.linalg.norm(x, axis=1, keepdims=True)

@@ -8,14 +8,16 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 FEATURES = 1 << 11
 #: The share of a template's word pairs that a paragraph must hold.
 OVERLAP = 0.5
-#: Paragraphs with any of these words are reported even if they state no known licence.
+#: A notice can go on in the lines after the one where it begins: so many of them, and so many characters (the longest template has 140).
+MORE_LINES, MORE_TEXT = 3, 200
+#: Lines with any of these words are reported even if they state no known licence.
 MENTIONS = r"(?i)licen[cs]|copyright|public domain|warrant|permission|redistribut|creative commons|spdx"
 
 #: Usual notices of each family; a blank line separates notices.
@@ -103,7 +105,7 @@ def notices() -> list[tuple[str, str]]:
 
 
 def candidates() -> str:
-    """A pattern found in every paragraph that mentions a licence or can match a template.
+    """A pattern found in every lower-case text that mentions a licence or can match a template.
 
     It holds the longest word pairs of each template, just more than half of
     them, so a paragraph with half of a template's pairs has one of these.
@@ -114,7 +116,7 @@ def candidates() -> str:
             words = re.findall(r"[^\W_]+", text.lower())
             pairs = sorted({*zip(words, words[1:])}, key=lambda pair: (-len("".join(pair)), pair))
             chosen.update(pairs[: len(pairs) // 2 + 1])
-    return rf"{MENTIONS}|\b(?:{'|'.join(rf'{a}[\W_]+{b}' for a, b in sorted(chosen))})"
+    return rf"{MENTIONS.removeprefix('(?i)')}|\b(?:{'|'.join(rf'{a}[\W_]+{b}' for a, b in sorted(chosen))})"
 
 
 def _grams() -> list:
@@ -164,28 +166,53 @@ def _template_pairs(spark: SparkSession) -> Column:
     return F.create_map(*(x for f, lists in found.items() for x in (F.lit(f), F.array(*(F.array(*map(F.lit, pairs)) for pairs in lists)))))
 
 
+def _passages(lines: Column) -> Column:
+    """Every line twice: by itself, and with the lines after it up to the next blank one, if there are any."""
+
+    def passage(line: Column, i: Column) -> Column:
+        block = F.split_part(F.array_join(F.slice(lines, i + 1, MORE_LINES + 1), "\n"), F.lit("\n\n"), F.lit(1))
+        return F.struct(i.alias("paragraph"), line.alias("line"), F.substring(block, F.lit(1), F.length(line) + MORE_TEXT).alias("block"))
+
+    return F.transform(lines, passage)
+
+
 def scan(docs: DataFrame) -> DataFrame:
-    """``doc_id, paragraph, family, chance, overlap, text``: every paragraph of ``docs`` that states a known licence or mentions a licence or rights.
+    """``doc_id, paragraph, family, chance, overlap, text``: every line of ``docs`` that begins a known licence notice or mentions a licence or rights.
 
-    Paragraphs are lines, counted from 0.  ``family`` is the predicted licence
-    if its ``chance`` is high enough and the paragraph holds at least half of
+    ``paragraph`` counts lines from 0.  ``family`` is the predicted licence
+    if its ``chance`` is high enough and the text holds at least half of
     the word pairs of one of the family's templates (``overlap``); else it is
-    ``unknown``.  Null and empty texts have no paragraphs; repeated rows give
+    ``unknown``.  A notice wrapped over several lines is reported once, at the line
+    where it begins, with the lines after it in ``text``; lines of the same family
+    within the next three count as part of it, unless one of them alone holds as many
+    of a template's word pairs.  Null and empty texts have no lines; repeated rows give
     repeated results.
     """
     spark = docs.sparkSession
     model, least = train(spark)
-    lines = F.transform(F.split("text", r"\r?\n|\r"), lambda line, i: F.struct(i.alias("paragraph"), line.alias("line")))
     pattern = F.lit(candidates())
-    mentions = F.filter(lines, lambda p: F.rlike(p["line"], pattern))
-    rows = docs.select("doc_id", "text").filter(F.rlike("text", pattern)).select("doc_id", F.explode(mentions).alias("p"))
-    rows = rows.select("doc_id", "p.paragraph", F.col("p.line").alias("paragraph_text"), F.lit(UNKNOWN).alias("family"))
+    near = F.filter(_passages(F.split("text", r"\r?\n|\r")), lambda p: F.rlike(F.lower(p["block"]), pattern))
+    rows = docs.select("doc_id", "text").filter(F.rlike(F.lower("text"), pattern))
+    rows = rows.select("doc_id", F.xxhash64("text").alias("document"), F.explode(near).alias("p"))
+    texts = F.array_distinct(F.array("p.line", "p.block"))
+    rows = rows.select("doc_id", "document", "p.paragraph", F.posexplode(texts).alias("wrapped", "paragraph_text"), F.lit(UNKNOWN).alias("family"))
     guessed = _chosen(model, model.transform(rows))
     shared = F.transform(F.element_at(_template_pairs(spark), F.col("guess")), lambda t: F.size(F.array_intersect(t, "paragraph_pairs")) / F.size(F.array_distinct(t)))
     guessed = guessed.withColumn("overlap", F.array_max(shared))
-    family = F.when((F.col("chance") >= least) & (F.col("overlap") >= OVERLAP), F.col("guess")).otherwise(F.lit(UNKNOWN))
-    found = guessed.select("doc_id", "paragraph", family.alias("family"), "chance", "overlap", F.col("paragraph_text").alias("text"))
-    return found.filter((F.col("family") != UNKNOWN) | F.rlike("text", F.lit(MENTIONS)))
+    known = (F.col("chance") >= least) & (F.col("overlap") >= OVERLAP)
+    guessed = guessed.select("doc_id", "document", "paragraph", (F.col("wrapped") == 1).alias("wrapped"), "guess", "chance", "overlap", F.col("paragraph_text").alias("text"), known.alias("known"))
+    guessed = guessed.filter(F.col("known") | (~F.col("wrapped") & F.rlike("text", F.lit(MENTIONS))))
+
+    # A wrapped notice begins at the line from which most of it can be read, the last such line.
+    place = Window.partitionBy("doc_id", "document").orderBy("paragraph")
+    family = Window.partitionBy("doc_id", "document", "guess").orderBy("paragraph")
+    most = F.max(F.when(F.col("known") & F.col("wrapped"), F.col("overlap")))
+    begins = F.coalesce(most.over(family.rangeBetween(-1, -1)) <= F.col("overlap"), F.lit(True)) & F.coalesce(most.over(family.rangeBetween(1, 1)) < F.col("overlap"), F.lit(True))
+    alone = F.max(F.when(F.col("known") & ~F.col("wrapped"), F.col("overlap"))).over(family.rangeBetween(0, MORE_LINES))
+    found = guessed.repartition("doc_id", "document").withColumn("whole", begins & (F.coalesce(alone, F.lit(0.0)) < F.col("overlap"))).filter(~F.col("wrapped") | F.col("whole"))
+    inside = [F.max("wrapped").over(lines.rangeBetween(-MORE_LINES, 0)) for lines in (family, place)]
+    found = found.withColumn("inside", F.when(F.col("known"), inside[0]).otherwise(inside[1])).filter(F.col("wrapped") | ~F.col("inside"))
+    return found.select("doc_id", "paragraph", F.when(F.col("known"), F.col("guess")).otherwise(F.lit(UNKNOWN)).alias("family"), "chance", "overlap", "text")
 
 
 def licensed_documents(spark: SparkSession, root: str) -> DataFrame:

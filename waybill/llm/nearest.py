@@ -54,9 +54,8 @@ def _best(candidates: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFra
         ids = candidates["vec_id"].to_numpy()
         x, q = (np.floor(SCALE * np.stack(side["embedding"].to_numpy()).astype(float)) for side in (candidates, queries))
         left = no_random_access(q, x, queries["vec_id"].to_numpy()[:, None] == ids, k)
-        exact = q @ x.T
-        for i, (query, rows) in enumerate(zip(queries["vec_id"], left)):
-            score = exact[i, rows]
+        for query, components, rows in zip(queries["vec_id"], q, left):
+            score = x[rows] @ components
             if len(rows) > k:
                 near = score >= np.partition(score, len(rows) - k)[len(rows) - k]
                 rows, score = rows[near], score[near]
