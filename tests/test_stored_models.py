@@ -14,7 +14,7 @@ from waybill.plans.ingest import corrected_raw
 from waybill.plans.jobs import run_ingest
 from waybill.plans.store import TableStore
 from waybill.sources.landing import landing_files
-from waybill.sources.tables import INGEST_RUNS, QUARANTINE, RAW
+from waybill.sources.tables import INGEST_RUNS, LANDING, QUARANTINE, RAW
 
 
 def stamp():
@@ -46,6 +46,24 @@ def test_landing_folder_is_loaded_once(spark, tmp_path):
     assert sorted(map(tuple, counts)) == [(6, 0, 0, 6), (6, 3, 3, 0)]
 
 
+def test_raw_log_keeps_digests_and_ranges_of_offsets(spark, tmp_path):
+    store, earlier = TableStore(spark, str(tmp_path)), raw_frame(spark, STATUS_ROWS, STATUS.name)
+    text = json.dumps(STATUS_ROWS[0][2])
+
+    def land(day, count):
+        files = [(f"shipment_status/{day}-{i:03}", None, 1, text.replace("u10", f"{day}{i}")) for i in range(count)]
+        run_ingest(STATUS, spark.createDataFrame(files, LANDING), store, earlier, stamp())
+
+    land("a", 60)
+    # From here on the payloads of loaded rows are not needed to tell which files are loaded.
+    earlier = earlier.withColumn("payload", F.raise_error(F.lit("payload read")))
+    land("a", 80)
+    log = spark.read.parquet(f"{tmp_path}/raw_status/log")
+    assert log.agg(F.min("offset_id"), F.max("offset_id"), F.count("content_digest")).first() == (18, 97, 80)
+    ranges = sorted(log.groupBy(F.input_file_name()).agg(F.min("offset_id").alias("low"), F.max("offset_id").alias("high")).select("low", "high").collect())
+    assert len(ranges) > 2 and all(a.high < b.low for a, b in zip(ranges, ranges[1:]))
+
+
 def test_product_rows_merge_and_drop_unlisted_products(spark):
     early = cleanse(raw_frame(spark, PRODUCTS_WAVE_1, PRODUCTS.name), PRODUCTS, stamp())
     first = event_time.stage_incremental(None, early, 0, event_time.stage_products, ["shipment_uuid"])

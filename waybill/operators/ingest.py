@@ -9,6 +9,8 @@ numbered after the raw log's highest offset in directory-walk order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,20 +67,31 @@ def walk_key(file_path: Column) -> Column:
     )
 
 
+def digest(canonical: Column) -> Column:
+    """A short text that is equal for equal JSON values, given their canonical text."""
+    return F.sha2(canonical, 256)
+
+
+def load_digests(raw: DataFrame) -> DataFrame:
+    """Raw rows with ``content_digest``, worked out from the payload where the log does not hold it."""
+    if "content_digest" in raw.columns:
+        return raw
+    return raw.withColumn("content_digest", digest(J.canonical(F.try_parse_json("payload"))))
+
+
 def load_dispositions(landing: DataFrame, raw: DataFrame, feed: Feed | None = None) -> DataFrame:
     """Landing rows plus ``disposition``: new, already_loaded or used_path.
 
     Only raw rows whose path occurs in the landing batch are compared; if
     their list is small, Spark broadcasts it and the raw log is filtered where
-    it is scanned.
+    it is scanned.  Contents are compared by their digests.
     """
     paths = landing.select(F.col("file_path").alias("_path")).distinct()
     prior = (
-        raw.select(F.col("meta_source_file_path").alias("_path"), "payload")
-        .join(paths, "_path", "left_semi")
-        .select("_path", J.canonical(F.try_parse_json("payload")).alias("_prior"))
+        load_digests(raw.withColumnRenamed("meta_source_file_path", "_path").join(paths, "_path", "left_semi"))
+        .select("_path", F.col("content_digest").alias("_prior"))
     )
-    current = landing.select("file_path", J.canonical_text(F.col("content")).alias("_canon"))
+    current = landing.select("file_path", digest(J.canonical_text(F.col("content"))).alias("_canon"))
     matched = (
         current.join(prior, current.file_path == prior._path, "left")
         .groupBy("file_path")
@@ -141,6 +154,7 @@ def raw_rows(numbered: DataFrame, feed: Feed, as_of: Column) -> DataFrame:
         F.col("payload_json").alias("payload"),
         as_of.alias("meta_insert_tmst"),
         F.col("file_path").alias("meta_source_file_path"),
+        digest(F.col("payload_json")).alias("content_digest"),
     )
 
 
@@ -157,7 +171,7 @@ def quarantine_rows(classified: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-def ingest(landing: DataFrame, raw: DataFrame, feed: Feed, as_of: Column | None = None):
+def ingest(landing: DataFrame, raw: DataFrame, feed: Feed, as_of: Column | None = None, watch: Callable[[DataFrame], DataFrame] = lambda classified: classified):
     """Validate, filter and number one landing batch.
 
     Returns ``(raw_rows, quarantine_rows, classified)`` where ``classified``
@@ -165,10 +179,11 @@ def ingest(landing: DataFrame, raw: DataFrame, feed: Feed, as_of: Column | None
     Raw rows, quarantine rows and counts are complementary filters of one
     classified frame, which is checkpointed once (reliable storage, not
     executor memory), so a lost executor costs a re-read, not a re-parse.
+    ``watch`` can attach an observation to that frame before it is computed.
     """
     as_of = as_of if as_of is not None else F.current_timestamp()
     checkpoint_root(landing.sparkSession)
-    classified = classify(landing, raw, feed).checkpoint(eager=True)
+    classified = watch(classify(landing, raw, feed)).checkpoint(eager=True)
     to_load = classified.filter(F.col("is_valid") & (F.col("disposition") != ALREADY_LOADED))
     loaded = raw_rows(assign_offsets(to_load, raw), feed, as_of)
     quarantined = quarantine_rows(classified.filter(F.col("disposition") != ALREADY_LOADED), as_of)

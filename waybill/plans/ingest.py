@@ -14,7 +14,7 @@ from waybill.plans.common import build_time, landing, raw, session_ready
 from waybill.plans.jobs import run_ingest
 from waybill.plans.store import TableStore
 from waybill.session import fresh_workdir
-from waybill.sources.tables import QUARANTINE, RAW, read_table
+from waybill.sources.tables import INGEST_RUNS, QUARANTINE, RAW, read_table
 
 
 def _both(fn) -> DataFrame:
@@ -61,7 +61,9 @@ def route_events(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     checked = _validated(spark, root, feed)
     readable = checked.select(*[c for c in checked.columns if c != "doc"], *I.envelope(F.col("doc")))
-    return I.quarantine_rows(readable, build_time()).drop("meta_insert_tmst")
+    store = TableStore(spark, fresh_workdir(spark, "quarantine"))
+    store.append(f"quarantine_{feed.short}", I.quarantine_rows(readable, build_time()))
+    return store.appended(f"quarantine_{feed.short}", QUARANTINE).drop("meta_insert_tmst")
 
 
 def quarantine_status(spark: SparkSession, root: str) -> DataFrame:
@@ -96,13 +98,18 @@ def new_landing_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def ingest_feed(spark: SparkSession, root: str, feed: Feed) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return I.ingest(landing(spark, root, feed), raw(spark, root, feed), feed, build_time())
+def ingested(spark: SparkSession, root: str, *feeds: Feed) -> TableStore:
+    """A new store that holds what one ingest run over the feeds' landing zones appends."""
+    store = TableStore(spark, fresh_workdir(spark, "ingest"))
+    for feed in feeds:
+        run_ingest(feed, landing(spark, root, feed), store, raw(spark, root, feed), build_time())
+    return store
 
 
 def arrival_offsets(spark: SparkSession, root: str) -> DataFrame:
     """Raw offsets for the valid new landing files of each feed, in walk order after the raw log."""
-    return _both(lambda f: ingest_feed(spark, root, f)[0].select(F.lit(f.name).alias("feed"), F.col("meta_source_file_path").alias("file_path"), "offset_id"))
+    store = ingested(spark, root, *FEEDS)
+    return _both(lambda f: store.appended(f"raw_{f.short}", RAW).select(F.lit(f.name).alias("feed"), F.col("meta_source_file_path").alias("file_path"), "offset_id"))
 
 
 RAW_OUT = ["offset_id", "event_id", "event_tmst", "event_name", "event_type", "payload", "meta_source_file_path"]
@@ -110,35 +117,30 @@ RAW_OUT = ["offset_id", "event_id", "event_tmst", "event_name", "event_type", "p
 
 def ingest_status_files(spark: SparkSession, root: str) -> DataFrame:
     """Rows appended to the status raw log by one ingest run over the status landing zone."""
-    return ingest_feed(spark, root, STATUS)[0].select(*RAW_OUT)
+    return ingested(spark, root, STATUS).appended(f"raw_{STATUS.short}", RAW).select(*RAW_OUT)
 
 
 def ingest_products_files(spark: SparkSession, root: str) -> DataFrame:
     """Rows appended to the products raw log by one ingest run over the products landing zone."""
-    return ingest_feed(spark, root, PRODUCTS)[0].select(*RAW_OUT)
+    return ingested(spark, root, PRODUCTS).appended(f"raw_{PRODUCTS.short}", RAW).select(*RAW_OUT)
 
 
 def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: files processed, loaded, quarantined and skipped as already loaded."""
-    return _both(lambda f: I.ingest_counts(ingest_feed(spark, root, f)[2], f))
+    return ingested(spark, root, *FEEDS).appended("ingest_runs", INGEST_RUNS).drop("meta_insert_tmst")
 
 
 def ingest_quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine rows of one ingest run over both feeds: invalid files that were not loaded before."""
-
-    def rows(feed: Feed) -> DataFrame:
-        classified = I.classify(landing(spark, root, feed), raw(spark, root, feed), feed).filter(F.col("disposition") != I.ALREADY_LOADED)
-        return I.quarantine_rows(classified, build_time()).drop("meta_insert_tmst").select(F.lit(feed.name).alias("feed"), "*")
-
-    return _both(rows)
+    store = ingested(spark, root, *FEEDS)
+    return _both(lambda f: store.appended(f"quarantine_{f.short}", QUARANTINE).drop("meta_insert_tmst").select(F.lit(f.name).alias("feed"), "*"))
 
 
 def ingest_landing_zone(spark: SparkSession, root: str) -> DataFrame:
     """What the stored raw logs and quarantines gain when both landing zones are ingested, then offered once more."""
-    store = TableStore(spark, fresh_workdir(spark, "ingest"))
-    for _ in range(2):
-        for feed in FEEDS:
-            run_ingest(feed, landing(spark, root, feed), store, raw(spark, root, feed), build_time())
+    store = ingested(spark, root, *FEEDS)
+    for feed in FEEDS:
+        run_ingest(feed, landing(spark, root, feed), store, raw(spark, root, feed), build_time())
 
     def gained(feed: Feed) -> DataFrame:
         loaded = store.appended(f"raw_{feed.short}", RAW).withColumnRenamed("meta_source_file_path", "file_path")

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from waybill.feeds import PRODUCTS, STATUS, Feed
@@ -31,7 +31,10 @@ from waybill.operators.cleanse import merge_cleansed
 from waybill.operators.sequence import dense_number
 from waybill.plans.store import Ledger, TableStore
 from waybill.session import checkpoint_root
-from waybill.sources.tables import QUARANTINE, RAW
+from waybill.sources.tables import INGEST_RUNS, QUARANTINE, RAW_LOG
+
+#: What an ingest run needs to know of the rows loaded before.
+KNOWN = ["offset_id", "meta_source_file_path", "content_digest"]
 
 
 @dataclass(frozen=True)
@@ -73,18 +76,25 @@ def run_ingest(feed: Feed, landing: DataFrame, store: TableStore, earlier: DataF
 
     The raw log is ``earlier`` plus what runs appended to the store.  Files
     found in it or in the quarantine with the same content are skipped, so a
-    run that stopped between its writes is completed by the next one.
+    run that stopped between its writes is completed by the next one.  Contents
+    are compared by digests, which the first run also stores for ``earlier``.  Rows are
+    counted while they are written, and files of the raw log hold ranges of
+    offsets, so a job that resumes at a mark skips the older ones.
     """
     raw_log, quarantine = f"raw_{feed.short}", f"quarantine_{feed.short}"
-    known = earlier.select(*RAW.fieldNames()).unionByName(store.appended(raw_log, RAW))
-    loaded, refused, classified = I.ingest(landing, known, feed, as_of)
+    seen = store.read(f"{raw_log}_before")
+    if seen is None:
+        seen = store.write(f"{raw_log}_before", I.load_digests(earlier).select(*KNOWN))
+    known = seen.unionByName(store.appended(raw_log, RAW_LOG).select(*KNOWN))
+    processed, kept, bad = Observation(), Observation(), Observation()
+    rows = F.count(F.lit(1)).alias("rows")
+    loaded, refused, _ = I.ingest(landing, known, feed, as_of, lambda classified: classified.observe(processed, rows))
     before = store.appended(quarantine, QUARANTINE).select(F.col("file_path").alias("_path"), F.col("payload").alias("_text"))
-    counts = I.ingest_counts(classified, feed)
-    refused = refused.join(before, (F.col("file_path") == F.col("_path")) & F.col("payload").eqNullSafe(F.col("_text")), "left_anti").checkpoint()
-    again = F.col("quarantined") - F.lit(refused.count())
-    counts = counts.withColumns({"quarantined": F.col("quarantined") - again, "skipped": F.col("skipped") + again})
-    store.append(raw_log, loaded)
-    store.append(quarantine, refused)
+    refused = refused.join(before, (F.col("file_path") == F.col("_path")) & F.col("payload").eqNullSafe(F.col("_text")), "left_anti")
+    store.append(raw_log, loaded.observe(kept, rows))
+    store.append(quarantine, refused.observe(bad, rows))
+    n, new, wrong = (observed.get["rows"] for observed in (processed, kept, bad))
+    counts = store.spark.createDataFrame([(feed.name, n, new, wrong, n - new - wrong, None)], INGEST_RUNS)
     store.append("ingest_runs", counts.withColumn("meta_insert_tmst", as_of))
 
 

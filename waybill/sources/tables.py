@@ -27,6 +27,9 @@ RAW = T.StructType(
     ]
 )
 
+#: The raw log as ingest runs append to it; the digest tells whether a file is loaded without reading its payload.
+RAW_LOG = T.StructType([*RAW, T.StructField("content_digest", T.StringType())])
+
 QUARANTINE = T.StructType(
     [
         T.StructField("file_path", T.StringType()),
