@@ -1,8 +1,13 @@
 """Data-quality checks, retraction of files and ledger rows, on hand-worked rows."""
 
+from datetime import datetime, timezone
+
+from tests.scenario import STATUS_ROWS, raw_frame
+from waybill.feeds import STATUS
 from waybill.operators import ingest as I
-from waybill.operators import ledger as LG
 from waybill.operators import quality as Q
+from waybill.plans import cleanse
+from waybill.sources.tables import RUN_HISTORY
 
 
 def _rows(df):
@@ -40,14 +45,15 @@ def test_retract_removes_every_row_of_the_named_files(spark):
     assert sorted(r.offset_id for r in I.retract(raw, paths).collect()) == [3, 4]
 
 
-def test_one_row_batches_chain_their_offsets_and_end_empty(spark):
-    pending = spark.createDataFrame([(9,), (5,), (12,)], "offset_id long")
-    rows = LG.one_row_batches(pending, 4, 7, "job").orderBy("batch_id").collect()
-    assert [(r.run_id, r.batch_id, r.from_id_exclusive, r.to_id_inclusive, r.rows_read) for r in rows] == [
-        (7, 1, 4, 5, 1),
-        (7, 2, 5, 9, 1),
-        (7, 3, 9, 12, 1),
-        (7, 4, 12, 12, 0),
-    ]
-    nothing = LG.one_row_batches(pending.filter("false"), 4, 7, "job").collect()
-    assert [(r.batch_id, r.from_id_exclusive, r.to_id_inclusive) for r in nothing] == [(1, 4, 4)]
+def test_one_row_batches_chain_their_offsets_and_end_empty(spark, tmp_path):
+    raw_frame(spark, STATUS_ROWS, STATUS.name).write.parquet(f"{tmp_path}/status_raw.parquet")
+
+    def batches(mark):
+        at = datetime(2026, 2, 7, tzinfo=timezone.utc)
+        done = (1, 6, 1, STATUS.job_name("cleanse"), "success", at, at, 0, 0, mark, 1, 1, None, None, at)
+        spark.createDataFrame([done], RUN_HISTORY).write.mode("overwrite").parquet(f"{tmp_path}/run_history.parquet")
+        found = cleanse.batch_ledger(spark, str(tmp_path)).select("run_id", "batch_id", "starting_from_id_exclusive", "from_id_exclusive", "to_id_inclusive", "rows_read", "rows_written")
+        return _rows(found)
+
+    assert batches(12) == [(7, 1, 12, 12, 14, 1, 1), (7, 2, 12, 14, 15, 1, 1), (7, 3, 12, 15, 17, 1, 1), (7, 4, 12, 17, 17, 0, 0)]
+    assert batches(17) == [(7, 1, 17, 17, 17, 0, 0)]

@@ -88,50 +88,4 @@ def daily_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
-def one_row_batches(pending: DataFrame, mark: int, run_id: int, job_name: str) -> DataFrame:
-    """Ledger rows of a batch-size-one run over ``pending`` offsets, plus its final empty batch.
-
-    Each pending row is its own batch, so ``from`` is the previous row's
-    offset: a ``lag`` over the offsets.  The lag needs one ordered pass; a
-    distributed alternative is ``dense_number`` plus a self-join on
-    ``seq - 1``, which is used here to avoid a single-partition window.
-    """
-    from waybill.operators.sequence import dense_number
-
-    numbered = dense_number(pending.select("offset_id"), [F.col("offset_id")], out="batch_id")
-    prev = numbered.select((F.col("batch_id") + 1).alias("batch_id"), F.col("offset_id").alias("prev_offset"))
-    rows = numbered.join(prev, "batch_id", "left").select(
-        "batch_id",
-        F.coalesce("prev_offset", F.lit(mark)).cast("bigint").alias("from_id_exclusive"),
-        F.col("offset_id").alias("to_id_inclusive"),
-        F.lit(1).cast("bigint").alias("rows_read"),
-        F.lit(1).cast("bigint").alias("rows_written"),
-        F.lit("success").alias("status"),
-    )
-    last = numbered.agg(
-        (F.coalesce(F.max("batch_id"), F.lit(0)) + 1).cast("bigint").alias("batch_id"),
-        F.coalesce(F.max("offset_id"), F.lit(mark)).cast("bigint").alias("from_id_exclusive"),
-    ).select(
-        "batch_id",
-        "from_id_exclusive",
-        F.col("from_id_exclusive").alias("to_id_inclusive"),
-        F.lit(0).cast("bigint").alias("rows_read"),
-        F.lit(0).cast("bigint").alias("rows_written"),
-        F.lit("success").alias("status"),
-    )
-    return rows.unionByName(last).select(
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        "batch_id",
-        F.lit(job_name).alias("job_name"),
-        "status",
-        F.lit(mark).cast("bigint").alias("starting_from_id_exclusive"),
-        "from_id_exclusive",
-        "to_id_inclusive",
-        "rows_read",
-        "rows_written",
-        F.current_timestamp().alias("started_at"),
-        F.current_timestamp().alias("finished_at"),
-    )
-
-
 __all__ = ["FEEDS", "backlog", "daily_summary", "failures", "next_run_id", "resume_offsets"]

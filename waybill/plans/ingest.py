@@ -159,8 +159,9 @@ def _replaced(spark, root, feed: Feed) -> DataFrame:
 
 def retract_source_files(spark: SparkSession, root: str) -> DataFrame:
     """Both raw logs after removing every row of a path that landed again with new content."""
+    store = TableStore(spark, fresh_workdir(spark, "retract"))
     return _both(
-        lambda f: I.retract(raw(spark, root, f), _replaced(spark, root, f).select("file_path")).select(
+        lambda f: store.write(f"raw_{f.short}", I.retract(raw(spark, root, f), _replaced(spark, root, f).select("file_path"))).select(
             F.lit(f.name).alias("feed"), "offset_id", "event_id", "event_tmst", "event_name", "payload", "meta_source_file_path"
         )
     )
@@ -178,5 +179,7 @@ def corrected_raw(spark: SparkSession, root: str, feed: Feed) -> tuple[DataFrame
 
 def reload_replaced_files(spark: SparkSession, root: str) -> DataFrame:
     """Status raw log after replaying replaced files: old rows retracted, new content loaded."""
-    kept, reloaded, _ = corrected_raw(spark, root, STATUS)
-    return kept.select(*RAW_OUT).unionByName(reloaded.select(*RAW_OUT))
+    kept, reloaded, refused = corrected_raw(spark, root, STATUS)
+    store = TableStore(spark, fresh_workdir(spark, "reload"))
+    store.append(f"quarantine_{STATUS.short}", refused)
+    return store.write(f"raw_{STATUS.short}", kept.unionByName(reloaded.select(*kept.columns))).select(*RAW_OUT)
