@@ -39,3 +39,8 @@ def test_product_rows_are_made_where_staged_events_lie(spark, tmp_path):
     staged = TableStore(spark, str(tmp_path)).write("staged", stage_products(cleanse(raw_frame(spark, PRODUCTS_WAVE_1, PRODUCTS.name), PRODUCTS)))
     model = product_model(staged)
     assert model.count() == 3 and "Aggregate" not in model._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_models_build_on_stored_staging(spark, folder, written):
+    models = common.event_time_tables(spark, folder)
+    assert {"stg_ss", "stg_sp", *models} <= set(written)
