@@ -41,6 +41,12 @@ def test_product_rows_are_made_where_staged_events_lie(spark, tmp_path):
     assert model.count() == 3 and "Aggregate" not in model._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_rerun_without_new_rows_writes_nothing(spark, folder, written):
+    rows = {(r.step, r.model): r.rows for r in event_time.event_time_incremental(spark, folder).collect()}
+    assert all(rows["rerun", model] == n for (step, model), n in rows.items() if step == "wave_2")
+    assert written.count("stg_sp") == 2 and written.count("cur_shipment") == 2
+
+
 def test_models_build_on_stored_staging(spark, folder, written):
     models = common.event_time_tables(spark, folder)
     assert {"stg_ss", "stg_sp", *models} <= set(written)
