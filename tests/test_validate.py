@@ -132,3 +132,10 @@ def test_schema_checks():
         check_schema({"type": "object", "properties": {"a": {"type": "text"}}})
     check_schema(STATUS.schema())
     check_schema(PRODUCTS.schema())
+
+
+def test_filters_do_not_repeat_the_checks(spark):
+    landing = spark.createDataFrame([("f", json.dumps(GOOD_STATUS))], "file_path string, content string")
+    refused = validate(landing, STATUS).filter(~F.col("is_valid")).select("file_path", F.explode("errors"))
+    # The part of the plan that works out the checks, without what is done with their result.
+    assert "Filter " not in refused._jdf.queryExecution().optimizedPlan().toString().split("explode(array(")[-1]
