@@ -15,6 +15,11 @@ def test_product_lineage_takes_one_join(spark):
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
 
 
+def test_lineage_is_left_out_when_not_read(spark):
+    rows = product_rows(cleanse(raw_frame(spark, PRODUCTS_WAVE_1 + PRODUCTS_WAVE_2, PRODUCTS.name), PRODUCTS))
+    assert "Join " not in rows.select("shipment_uuid", "product_qty")._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_stored_tables_are_compressed_well(spark, tmp_path):
     TableStore(spark, str(tmp_path)).write("t", spark.range(9).withColumn("s", F.lit("text")))
     for file in tmp_path.rglob("*.parquet"):
