@@ -4,9 +4,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.scenario import PRODUCTS_WAVE_1, PRODUCTS_WAVE_2, raw_frame
-from waybill.feeds import PRODUCTS
+from waybill import operators
+from waybill.feeds import PRODUCTS, STATUS
 from waybill.operators.arrival import product_rows
 from waybill.operators.cleanse import cleanse
+from waybill.plans.curate import policy_diff
 from waybill.plans.store import TableStore
 
 
@@ -20,6 +22,13 @@ def test_lineage_is_left_out_when_not_read(spark):
     assert "Join " not in rows.select("shipment_uuid", "product_qty")._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_policies_are_compared_on_one_cleansed_table(spark, sf001, monkeypatch):
+    built = []
+    monkeypatch.setattr(operators.cleanse, "cleanse", lambda raw, feed, as_of=None: built.append(feed) or cleanse(raw, feed, as_of))
+    policy_diff(spark, sf001)
+    assert built == [STATUS, PRODUCTS]
+
+
 def test_stored_tables_are_compressed_well(spark, tmp_path):
     TableStore(spark, str(tmp_path)).write("t", spark.range(9).withColumn("s", F.lit("text")))
     for file in tmp_path.rglob("*.parquet"):

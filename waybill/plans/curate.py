@@ -12,7 +12,7 @@ from waybill.functions.keys import uuid5
 from waybill.operators import arrival as A
 from waybill.operators import event_time as ET
 from waybill.operators.cleanse import product_lines, with_products_fields
-from waybill.plans.common import arrival_products, arrival_status, arrival_tables, build_time, cleansed, ledger, raw, staging
+from waybill.plans.common import arrival_products, arrival_status, arrival_tables, build_time, cleansed, curated, ledger, raw
 from waybill.plans.jobs import run_curate
 from waybill.plans.store import Ledger, TableStore
 from waybill.session import fresh_workdir
@@ -198,9 +198,9 @@ def curate_products(spark: SparkSession, root: str) -> DataFrame:
 
 def policy_diff(spark: SparkSession, root: str) -> DataFrame:
     """Shipments whose header winner differs between the arrival and event-time policies."""
-    arrival_header = arrival_tables(spark, root)[0]
-    stg_ss, stg_sp = staging(spark, root)
-    et = ET.header(stg_ss, stg_sp)
+    cln_s, cln_p = cleansed(spark, root, STATUS), cleansed(spark, root, PRODUCTS)
+    arrival_header = curated(cln_s, cln_p)[0]
+    et = ET.header(ET.stage_status(cln_s), ET.stage_products(cln_p))
     a = arrival_header.select(
         "shipment_uuid", F.col("winner_event_type").alias("arrival_event_type"),
         F.col("winner_event_id").alias("arrival_event_id"), F.col("meta_source_tmst").alias("arrival_tmst"),
