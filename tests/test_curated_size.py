@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tests.scenario import PRODUCTS_WAVE_1, PRODUCTS_WAVE_2, raw_frame
 from waybill import operators
 from waybill.feeds import PRODUCTS, STATUS
-from waybill.operators.arrival import product_rows
-from waybill.operators.cleanse import cleanse
+from waybill.operators.arrival import header_candidates, product_rows
+from waybill.operators.cleanse import cleanse, with_products_fields
+from waybill.operators.event_time import stage_products
 from waybill.plans.curate import policy_diff
 from waybill.plans.store import TableStore
 
@@ -22,6 +23,12 @@ def test_lineage_is_left_out_when_not_read(spark):
     assert "Join " not in rows.select("shipment_uuid", "product_qty")._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_documents_are_parsed_once_for_all_fields(spark):
+    cln = cleanse(raw_frame(spark, PRODUCTS_WAVE_1, PRODUCTS.name), PRODUCTS).checkpoint()
+    for fields in (header_candidates, with_products_fields, stage_products):
+        assert fields(cln)._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 1
+
+
 def test_policies_are_compared_on_one_cleansed_table(spark, sf001, monkeypatch):
     built = []
     monkeypatch.setattr(operators.cleanse, "cleanse", lambda raw, feed, as_of=None: built.append(feed) or cleanse(raw, feed, as_of))

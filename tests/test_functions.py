@@ -23,6 +23,11 @@ def test_key_vectors(spark):
     assert got[4].two == "24d6053e-3c3f-539f-befc-579157e1b4ef"
 
 
+def test_key_parts_are_worked_out_once(spark):
+    keys = spark.range(1).select(uuid5(F.reverse(F.col("id").cast("string")), F.lit("x")).alias("key"))
+    assert keys._jdf.queryExecution().optimizedPlan().toString().count("reverse(") == 1
+
+
 def test_strict_parse_rejects_trailing_text_and_repeated_keys(spark):
     texts = ['{"a":1}', ' {"a":1}\r\n', '{"a":1} x', '{"a":1}] x', '{"a":1,"a":2}', "", "   ", "[1]", '{"a":1}{"b":2}', None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
