@@ -23,6 +23,16 @@ def test_lineage_is_left_out_when_not_read(spark):
     assert "Join " not in rows.select("shipment_uuid", "product_qty")._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_lines_are_moved_without_what_their_event_tells(spark):
+    cln = cleanse(raw_frame(spark, PRODUCTS_WAVE_1 + PRODUCTS_WAVE_2, PRODUCTS.name), PRODUCTS).withColumn("shipment_uuid", F.expr("if(shipment_business_id = 'sofa', null, shipment_uuid)"))
+    rows = product_rows(cln)
+    settled = next(line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "AS shipment_product_uuid" in line and "max_by" in line)
+    assert "product_qty" in settled and "shipment_business_id" not in settled
+    # The source is that of the latest event, also for lines without a shipment key.
+    found = {(r.product_id, r.meta_source_tmst.day, r.meta_source_latest_file_path) for r in rows.collect()}
+    assert found == {("gear", 6, "desk-bolt-back"), ("bolt", 6, "desk-bolt-back"), ("cog", 2, "sofa-list-old")}
+
+
 def test_documents_are_parsed_once_for_all_fields(spark):
     cln = cleanse(raw_frame(spark, PRODUCTS_WAVE_1, PRODUCTS.name), PRODUCTS).checkpoint()
     for fields in (header_candidates, with_products_fields, stage_products):
